@@ -75,3 +75,248 @@ def bar_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1440 newest minute closes per symbol, newest first."""
     return B.latest_bars(minute_bar_table(spark, data_dir), 1440)
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles (1% rank error) of one-minute returns per symbol."""
+    from marketlake.operators.returns import approx_return_quantiles as run
+    return run(minute_bar_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- return distribution
+
+def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments, quartiles and Jarque-Bera statistic of daily simple and log returns."""
+    from marketlake.operators.returns import return_summary as run
+    return run(daily_series(spark, data_dir))
+
+
+def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50-bin equal-width histograms of daily simple and log returns."""
+    from marketlake.operators.returns import return_histogram as run
+    return run(daily_series(spark, data_dir))
+
+
+def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of daily returns on a 200-point grid."""
+    from marketlake.operators.returns import return_density as run
+    return run(daily_series(spark, data_dir))
+
+
+def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal QQ points of daily returns with the fitted line."""
+    from marketlake.operators.returns import qq_points as run
+    return run(daily_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- daily indicators
+
+def _close_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.operators.indicators import close_series
+    return close_series(daily_series(spark, data_dir))
+
+
+def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-day RSI of daily close with simple averages."""
+    from marketlake.operators.indicators import with_rsi
+    return with_rsi(_close_series(spark, data_dir)).select("symbol", "day", "close_price", "rsi")
+
+
+def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD (12/26/9) of daily close."""
+    from marketlake.operators.trend import with_macd
+    s = _close_series(spark, data_dir).select("symbol", "day", "close_price")
+    return with_macd(s).select("symbol", "day", "close_price", "macd", "macd_signal", "macd_hist")
+
+
+def ema_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias-adjusted EMAs of daily close for spans 5 to 200."""
+    from marketlake.operators.trend import EMA_SPANS, with_adjusted_emas
+    s = _close_series(spark, data_dir).select("symbol", "day", "close_price")
+    return with_adjusted_emas(s).select("symbol", "day", *[f"ema_{n}" for n in EMA_SPANS])
+
+
+def kama(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaufman adaptive moving average of daily close."""
+    from marketlake.operators.trend import with_kama
+    s = _close_series(spark, data_dir).select("symbol", "day", "close_price")
+    return with_kama(s).select("symbol", "day", "close_price", "er", "kama")
+
+
+def adx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ATR, directional indicators and ADX over 14 days."""
+    from marketlake.operators.indicators import with_adx
+    s = _close_series(spark, data_dir).select("symbol", "day", "close_price", "max_price", "min_price")
+    return with_adx(s).select("symbol", "day", "tr", "atr", "plus_di", "minus_di", "dx", "adx")
+
+
+def obv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-balance volume and its ratio to the symbol's maximum."""
+    from marketlake.operators.indicators import with_obv
+    s = _close_series(spark, data_dir).select("symbol", "day", "close_price", "total_volume")
+    return with_obv(s).select("symbol", "day", "obv", "obv_to_max")
+
+
+def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume over its trailing 5-, 10- and 20-day means."""
+    from marketlake.operators.indicators import volume_ratio as vr
+    s = _close_series(spark, data_dir).select("symbol", "day", "total_volume")
+    return s.select("symbol", "day", *[vr(n).alias(f"volume_ratio_{n}") for n in (5, 10, 20)])
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar flags and cyclical encodings of every daily bar."""
+    from marketlake.operators.indicators import calendar_flags, cyclical
+    d = F.col("day")
+    cols = {**calendar_flags(d), **cyclical(d)}
+    return daily_series(spark, data_dir).select("symbol", "day", *[v.alias(k) for k, v in cols.items()])
+
+
+def annualized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 7/30/90-day volatility of daily return, annualised with sqrt(365)."""
+    from marketlake.operators.indicators import annualized_volatility as av
+    d = daily_series(spark, data_dir)
+    return d.select("symbol", "day", *[av("daily_return", n).alias(f"volatility_{n}") for n in (7, 30, 90)])
+
+
+def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullish / bearish / neutral by the 50- against the 200-day SMA of close."""
+    from marketlake.operators import indicators as I
+    s = _close_series(spark, data_dir).select("symbol", "day", "close_price")
+    s = s.withColumn("sma_50", I.sma("close_price", 50)).withColumn("sma_200", I.sma("close_price", 200))
+    return s.select("symbol", "day", "sma_50", "sma_200",
+                    I.market_regime(F.col("sma_50"), F.col("sma_200")).alias("regime"))
+
+
+def regime_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days in one market regime."""
+    from marketlake.operators.indicators import regime_spans as spans
+    return spans(market_regime(spark, data_dir))
+
+
+def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling correlation of daily volume and intraday volatility over 30/90/180 days."""
+    from marketlake.operators.indicators import full_corr
+    d = daily_series(spark, data_dir)
+    x, y = F.col("total_volume"), F.col("volatility_pct")
+    return d.select("symbol", "day", *[full_corr(x, y, n).alias(f"corr_{n}") for n in (30, 90, 180)])
+
+
+def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full daily technical feature table."""
+    from marketlake.operators.trend import daily_indicators as run
+    return run(daily_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- seasonality
+
+def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily return per year and month."""
+    from marketlake.operators.seasonality import monthly_return_matrix as run
+    return run(daily_series(spark, data_dir))
+
+
+def weekday_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and std of daily return per weekday."""
+    from marketlake.operators.seasonality import weekday_returns as run
+    return run(daily_series(spark, data_dir))
+
+
+def month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and std of daily return per calendar month."""
+    from marketlake.operators.seasonality import month_returns as run
+    return run(daily_series(spark, data_dir))
+
+
+def weekday_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised volatility of daily return per weekday."""
+    from marketlake.operators.seasonality import weekday_volatility as run
+    return run(daily_series(spark, data_dir))
+
+
+def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean returns and cumulative path within 30 days of market events."""
+    from marketlake.operators.seasonality import event_study as run
+    return run(daily_series(spark, data_dir), read_table(spark, data_dir, "event_dates"))
+
+
+def periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power spectrum of daily returns."""
+    from marketlake.operators.seasonality import periodogram as run
+    return run(daily_series(spark, data_dir))
+
+
+def dominant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five strongest spectral peaks of daily returns."""
+    from marketlake.operators.seasonality import dominant_periods as run
+    return run(periodogram(spark, data_dir))
+
+
+# ---------------------------------------------------------------- dependence
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of ten daily variables on complete days."""
+    from marketlake.operators.dependence import correlation_matrix as run
+    return run(daily_series(spark, data_dir))
+
+
+def volatility_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High / normal / low volatility label per day."""
+    from marketlake.operators.dependence import volatility_condition as run
+    return run(daily_series(spark, data_dir))
+
+
+def conditional_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares lines between daily variables per volatility condition."""
+    from marketlake.operators.dependence import conditional_regression as run
+    return run(daily_series(spark, data_dir))
+
+
+def spread_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten quantile bins of relative spread with mean spread and volume."""
+    from marketlake.operators.dependence import spread_deciles as run
+    return run(daily_series(spark, data_dir))
+
+
+def cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lagged correlations (-30..30 rows) of four daily variable pairs."""
+    from marketlake.operators.dependence import cross_correlation as run
+    return run(daily_series(spark, data_dir))
+
+
+def best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag of strongest cross-correlation per pair."""
+    from marketlake.operators.dependence import best_lag as run
+    return run(cross_correlation(spark, data_dir))
+
+
+def granger_causality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Granger causality, both directions, lags 1 to 7."""
+    from marketlake.operators.dependence import granger_causality as run
+    return run(daily_series(spark, data_dir))
+
+
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-neighbour mutual information between ten daily variables."""
+    from marketlake.operators.dependence import mutual_information as run
+    return run(daily_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- volatility
+
+def volatility_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day move size after up days against after down days."""
+    from marketlake.operators.volatility import volatility_asymmetry as run
+    return run(daily_series(spark, data_dir))
+
+
+def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GARCH(1,1) parameters and annualised conditional volatility."""
+    from marketlake.operators.volatility import garch_volatility as run
+    return run(daily_series(spark, data_dir))
+
+
+def volatility_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three volatility regimes by k-means on conditional volatility and absolute return."""
+    from marketlake.operators.volatility import volatility_clusters as run
+    return run(daily_series(spark, data_dir))

@@ -56,3 +56,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage in one job (a reliable RDD checkpoint would compute the
+    plan twice) and survives executor loss, since the files sit on the
+    shared checkpoint storage.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
