@@ -320,3 +320,53 @@ def volatility_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three volatility regimes by k-means on conditional volatility and absolute return."""
     from marketlake.operators.volatility import volatility_clusters as run
     return run(daily_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- live feed and live bars
+
+def feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.sources.feed import parse_feed_messages as parse
+    return parse(read_table(spark, data_dir, "feed_messages"))
+
+
+def parse_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade-feed frames parsed into one row per trade."""
+    return feed_trades(spark, data_dir)
+
+
+def latest_trade_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest live trade per symbol with the first price seen."""
+    from marketlake.operators.live import latest_trade_per_symbol as run
+    return run(feed_trades(spark, data_dir))
+
+
+def trigger_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live bars closed by the 60-second capture rule."""
+    from marketlake.operators.live import trigger_bars as run
+    return run(feed_trades(spark, data_dir))
+
+
+def count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete 50-bar batches of each live capture."""
+    from marketlake.operators.live import count_batches as run
+    return run(read_table(spark, data_dir, "live_bars"))
+
+
+def live_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving features of each complete 50-bar live batch."""
+    from marketlake.operators.live import live_batch_features as run
+    return run(read_table(spark, data_dir, "live_bars"))
+
+
+# ---------------------------------------------------------------- trade files
+
+def trade_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation counts per raw trade file."""
+    from marketlake.operators.quality import trade_quality_report as run
+    return run(read_table(spark, data_dir, "trade_ticks"))
+
+
+def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed trade files the ledger does not record as loaded."""
+    from marketlake.operators.quality import discover_new_files as run
+    return run(read_table(spark, data_dir, "trade_files"), read_table(spark, data_dir, "load_ledger"))
