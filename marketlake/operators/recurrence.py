@@ -2,8 +2,9 @@
 
 No bounded window computes these exactly, so they run as a chunked scan:
 
-1. each ``(symbol, chunk)`` group is scanned from a zero state in one
-   pandas pass, keeping the local value and the running product of ``a``;
+1. rows are hash-partitioned by ``(symbol, chunk)`` and sorted; each
+   chunk is scanned from a zero state in one Arrow-batched pass, keeping
+   the local value and the running product of ``a``;
 2. per-chunk summaries (product of ``a``, last local value) are folded per
    symbol in chunk order - a table of one row per chunk;
 3. the carry entering each chunk is joined back:
@@ -35,39 +36,68 @@ class Recurrence:
     b: Column
 
 
-def _local_scan(names: list[str], order: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        a = pdf[[f"_a_{nm}" for nm in names]].to_numpy(dtype="float64")
-        b = pdf[[f"_b_{nm}" for nm in names]].to_numpy(dtype="float64")
-        y = np.empty_like(a)
-        acc = np.zeros(a.shape[1])
-        for i in range(a.shape[0]):
-            acc = a[i] * acc + b[i]
-            y[i] = acc
-        p = np.cumprod(a, axis=0)
-        cols = {}
-        for j, nm in enumerate(names):
-            cols[f"_y_{nm}"] = y[:, j]
-            cols[f"_p_{nm}"] = p[:, j]
-        return pd.concat([pdf, pd.DataFrame(cols)], axis=1)
+def _local_scan(names: list[str], group_cols: list[str]):
+    """Scan rows of partitions sorted by (group, order), restarting at each group.
+
+    Works batch by batch over the sorted partition, carrying the running
+    state across batch boundaries, so there is no per-group call overhead.
+    """
+    a_cols = [f"_a_{nm}" for nm in names]
+    b_cols = [f"_b_{nm}" for nm in names]
+
+    def run(batches):
+        prev_key = None
+        acc = np.zeros(len(names))
+        prod = np.ones(len(names))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            a = pdf[a_cols].to_numpy(dtype="float64")
+            b = pdf[b_cols].to_numpy(dtype="float64")
+            keys = list(pdf[group_cols].itertuples(index=False, name=None))
+            y = np.empty_like(a)
+            p = np.empty_like(a)
+            for i in range(len(keys)):
+                if keys[i] != prev_key:
+                    acc = np.zeros(len(names))
+                    prod = np.ones(len(names))
+                    prev_key = keys[i]
+                acc = a[i] * acc + b[i]
+                prod = prod * a[i]
+                y[i] = acc
+                p[i] = prod
+            cols = {}
+            for j, nm in enumerate(names):
+                cols[f"_y_{nm}"] = y[:, j]
+                cols[f"_p_{nm}"] = p[:, j]
+            yield pd.concat([pdf, pd.DataFrame(cols)], axis=1)
     return run
 
 
 def _carry_scan(names: list[str], keys: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        out = pdf[keys + ["_chunk"]].copy()
-        for nm in names:
-            prod = pdf[f"_P_{nm}"].to_numpy(dtype="float64")
-            last = pdf[f"_Y_{nm}"].to_numpy(dtype="float64")
-            carry = np.empty(len(prod))
-            state = 0.0
-            for i in range(len(prod)):
+    """Fold chunk summaries in chunk order per key: the state entering each chunk."""
+    def run(batches):
+        prev_key = None
+        state = np.zeros(len(names))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            prod = pdf[[f"_P_{nm}" for nm in names]].to_numpy(dtype="float64")
+            last = pdf[[f"_Y_{nm}" for nm in names]].to_numpy(dtype="float64")
+            key_rows = list(pdf[keys].itertuples(index=False, name=None))
+            carry = np.empty_like(prod)
+            for i in range(len(key_rows)):
+                if key_rows[i] != prev_key:
+                    state = np.zeros(len(names))
+                    prev_key = key_rows[i]
                 carry[i] = state
                 state = prod[i] * state + last[i]
-            out[f"_c_{nm}"] = carry
-        return out
+            out = pdf[keys + ["_chunk"]].copy()
+            for j, nm in enumerate(names):
+                out[f"_c_{nm}"] = carry[:, j]
+            yield out
     return run
 
 
@@ -88,7 +118,10 @@ def linear_scan(df: DataFrame, recurrences: list[Recurrence], order: str, chunk:
     for nm in names:
         extra += [T.StructField(f"_y_{nm}", T.DoubleType()), T.StructField(f"_p_{nm}", T.DoubleType())]
     local_schema = T.StructType(staged.schema.fields + extra)
-    local = staged.groupBy(*keys, "_chunk").applyInPandas(_local_scan(names, order), local_schema)
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    local = (staged.repartition(parts, *keys, "_chunk")
+             .sortWithinPartitions(*keys, "_chunk", order)
+             .mapInPandas(_local_scan(names, [*keys, "_chunk"]), local_schema))
     # The local pass feeds both the chunk summaries and the final join; a
     # written copy computes it once and cuts the lineage, so stacked
     # scans do not recompute their inputs.
@@ -101,7 +134,8 @@ def linear_scan(df: DataFrame, recurrences: list[Recurrence], order: str, chunk:
     summary = local.groupBy(*keys, "_chunk").agg(*summary_aggs)
     carry_fields = [staged.schema[k] for k in keys] + [staged.schema["_chunk"]]
     carry_schema = T.StructType(carry_fields + [T.StructField(f"_c_{nm}", T.DoubleType()) for nm in names])
-    carry = summary.groupBy(*keys).applyInPandas(_carry_scan(names, keys), carry_schema)
+    carry = (summary.repartition(parts, *keys).sortWithinPartitions(*keys, "_chunk")
+             .mapInPandas(_carry_scan(names, keys), carry_schema))
 
     out = local.join(carry, [*keys, "_chunk"])
     results = [(F.col(f"_y_{nm}") + F.col(f"_c_{nm}") * F.col(f"_p_{nm}")).alias(nm) for nm in names]

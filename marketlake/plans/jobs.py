@@ -370,3 +370,98 @@ def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed trade files the ledger does not record as loaded."""
     from marketlake.operators.quality import discover_new_files as run
     return run(read_table(spark, data_dir, "trade_files"), read_table(spark, data_dir, "load_ledger"))
+
+
+# ---------------------------------------------------------------- features and forecasting
+
+def indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars with time features, close lags and technical indicators (not stored)."""
+    from marketlake.operators.trend import minute_indicators
+    return minute_indicators(minute_bar_table(spark, data_dir))
+
+
+def build_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the minute indicator table (new version) and expose it as a view."""
+    from marketlake.sources.store import store_table
+    return store_table(indicator_rows(spark, data_dir), "trades_with_indicators",
+                       views=("trades_with_indicators_view",))
+
+
+def build_ml_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store model-ready rows (complete, eleven columns z-scored per symbol) and their scaler."""
+    from marketlake.operators.forecast import ml_ready
+    from marketlake.sources.store import store_table
+    ready, scaler = ml_ready(build_indicator_table(spark, data_dir))
+    store_table(scaler, "ml_ready_scaler")
+    return store_table(ready, "ml_ready_data", views=("ml_ready_data_view",))
+
+
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlake.operators.forecast import training_rows as label
+    from marketlake.session import materialize
+    return materialize(label(indicator_rows(spark, data_dir)), "training-rows")
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled next-close rows with the chronological train/test split."""
+    from marketlake.operators.forecast import FEATURES
+    from marketlake.operators.forecast import training_rows as label
+    rows = label(indicator_rows(spark, data_dir))
+    return rows.select("symbol", "bar_ts", *FEATURES, "target", "split")
+
+
+def forecast_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the naive last-close forecast per symbol and split."""
+    from marketlake.operators.forecast import baseline_metrics
+    from marketlake.operators.forecast import training_rows as label
+    return baseline_metrics(label(indicator_rows(spark, data_dir)))
+
+
+def trained_models(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Fit, store and reload the per-symbol forecasters (model and scaler rows)."""
+    from marketlake.operators.forecast import train_models
+    from marketlake.sources.store import store_table
+    rows = rows if rows is not None else labelled_rows(spark, data_dir)
+    return store_table(train_models(rows), "forecaster_models")
+
+
+def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol forecaster scores on both splits beside the last-close baseline."""
+    from marketlake.operators.forecast import forecaster_scores
+    rows = labelled_rows(spark, data_dir)
+    return forecaster_scores(rows, trained_models(spark, data_dir, rows))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of each symbol's forecaster, ranked."""
+    from marketlake.operators.forecast import feature_importance as run
+    return run(trained_models(spark, data_dir))
+
+
+def forecaster_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten expanding-window folds per symbol, each with its own scaler and model."""
+    from marketlake.operators.forecast import cross_validate
+    cv = cross_validate(labelled_rows(spark, data_dir), 10)
+    return cv.select("symbol", "fold", "train_rows", "valid_rows", "rmse")
+
+
+def tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten seeded trials per symbol scored by five expanding folds."""
+    from marketlake.operators.forecast import tune
+    return tune(labelled_rows(spark, data_dir))
+
+
+def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_requests").dropDuplicates(["request_id"])
+
+
+def predict_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score forecast requests with the symbol's stored model; stamp one hour after the request time."""
+    from marketlake.functions.timefmt import HUMAN_FORMAT, parse_human_time
+    from marketlake.operators.forecast import predict
+    models = trained_models(spark, data_dir)
+    req = forecast_requests(spark, data_dir)
+    scored = predict(req, models, ["request_id", "symbol", "human_time"])
+    stamp = parse_human_time(F.col("human_time")) + F.expr("INTERVAL 1 HOUR")
+    return scored.select("request_id", "symbol", F.col("prediction").alias("predicted_close"),
+                         F.date_format(stamp, HUMAN_FORMAT).alias("datetime"))
