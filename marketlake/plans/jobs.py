@@ -465,3 +465,29 @@ def predict_close(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp = parse_human_time(F.col("human_time")) + F.expr("INTERVAL 1 HOUR")
     return scored.select("request_id", "symbol", F.col("prediction").alias("predicted_close"),
                          F.date_format(stamp, HUMAN_FORMAT).alias("datetime"))
+
+
+# ---------------------------------------------------------------- tests and decompositions
+
+def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk W and Royston p-value of daily returns."""
+    from marketlake.operators.timeseries import shapiro_wilk as run
+    return run(daily_series(spark, data_dir))
+
+
+def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test on daily close and daily return."""
+    from marketlake.operators.timeseries import adf_test as run
+    return run(daily_series(spark, data_dir))
+
+
+def stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """STL of daily close with a yearly period."""
+    from marketlake.operators.timeseries import stl_decompose as run
+    return run(daily_series(spark, data_dir))
+
+
+def wavelet_scalogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Morlet wavelet magnitude map of daily returns."""
+    from marketlake.operators.timeseries import wavelet_scalogram as run
+    return run(daily_series(spark, data_dir))
