@@ -93,8 +93,9 @@ def with_adx(df: DataFrame, period: int = 14, order: str = ORDER) -> DataFrame:
     df = (df.withColumn("_ph", ph).withColumn("_pl", pl).withColumn("_pc", pc)
           .withColumn("tr", F.when(F.col("_pc").isNull(), h - low)
                       .otherwise(F.greatest(h - low, F.abs(h - F.col("_pc")), F.abs(low - F.col("_pc")))))
-          .withColumn("_pdm", F.greatest(h - F.col("_ph"), F.lit(0.0)))
-          .withColumn("_mdm", F.greatest(F.col("_pl") - low, F.lit(0.0))))
+          # greatest() skips NULL, so the first row's movements are kept NULL explicitly
+          .withColumn("_pdm", F.when(F.col("_ph").isNotNull(), F.greatest(h - F.col("_ph"), F.lit(0.0))))
+          .withColumn("_mdm", F.when(F.col("_pl").isNotNull(), F.greatest(F.col("_pl") - low, F.lit(0.0)))))
     df = (df.withColumn("atr", full_avg(F.col("tr"), period, order))
           .withColumn("_apdm", full_avg(F.col("_pdm"), period, order))
           .withColumn("_amdm", full_avg(F.col("_mdm"), period, order)))
