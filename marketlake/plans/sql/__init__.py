@@ -5,10 +5,25 @@ from __future__ import annotations
 from importlib import resources
 
 
-def load(name: str) -> str:
+def _raw(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def _body(name: str) -> str:
+    """A statement without its leading comment line, for use as a subquery."""
+    return "\n".join(line for line in load(name).splitlines() if not line.startswith("--"))
+
+
+def load(name: str) -> str:
+    """Statement ``name``; ``{minute_bars}`` and ``{daily_bars}`` expand to those statements."""
+    text = _raw(name)
+    if "{daily_bars}" in text:
+        text = text.replace("{daily_bars}", _body("daily_bars"))
+    if "{minute_bars}" in text:
+        text = text.replace("{minute_bars}", _body("minute_bars"))
+    return text
+
+
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

@@ -39,14 +39,15 @@ def file_month(name: Column) -> Column:
 def ticks(trades: DataFrame) -> DataFrame:
     """Trades reduced to ``(symbol, id, t_us, price, volume)``, one row per (symbol, id).
 
-    Repeated lines and copies of a trade in neighbouring files share their
-    values, so any copy represents the trade; the reduction is a hash
-    aggregate with a map-side partial step.
+    Repeated lines within a file are copies; a trade that also appears in
+    another file takes its values from the file with the smallest name, the
+    same rule the trades table uses.  One grouped aggregate keyed by
+    (symbol, id).
     """
-    return (trades
-            .select("symbol", "id", epoch_to_micros(F.col("timestamp")).alias("t_us"),
-                    "price", "volume")
-            .dropDuplicates(["symbol", "id"]))
+    values = F.struct(epoch_to_micros(F.col("timestamp")).alias("t_us"), "price", "volume")
+    return (trades.groupBy("symbol", "id")
+            .agg(F.min_by(values, F.col("source_file")).alias("_v"))
+            .select("symbol", "id", "_v.t_us", "_v.price", "_v.volume"))
 
 
 def read_trade_csv(spark: SparkSession, paths: list[str] | str,

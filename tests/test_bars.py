@@ -27,6 +27,7 @@ def test_minute_bars_match_sql(spark, sf):
 
 def _ticks(spark, rows):
     df = spark.createDataFrame(rows, "symbol string, id bigint, timestamp bigint, price double, volume double")
+    df = df.withColumn("source_file", F.lit("A-trades-2024-01-00.csv"))
     return TR.ticks(df)
 
 
