@@ -103,18 +103,6 @@ def _period(freq: str) -> Column:
     raise ValueError(f"unknown frequency {freq!r}")
 
 
-def _calendar(spans: DataFrame, freq: str, col: str) -> DataFrame:
-    lo, hi = F.col("_lo"), F.col("_hi")
-    if freq == "day":
-        seq = F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))
-    elif freq == "week":
-        seq = F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))
-    else:
-        seq = F.transform(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"),
-                                     F.expr("INTERVAL 1 MONTH")), lambda d: F.last_day(d))
-    return spans.select("symbol", F.explode(seq).alias(col))
-
-
 def resample_bars(bars: DataFrame, freq: str = "day", fill_gaps: bool = True) -> DataFrame:
     """Daily, weekly (labelled by closing Sunday) or monthly (labelled by last day) bars.
 
@@ -134,18 +122,35 @@ def resample_bars(bars: DataFrame, freq: str = "day", fill_gaps: bool = True) ->
                 F.sum("quote_volume").alias("quote_volume"),
                 F.sum("trade_count").alias("trade_count"),
                 F.avg("price_range").alias("price_range"),
-                F.avg("volatility_pct").alias("volatility_pct"))
-           .withColumn("_has", F.lit(True)))
+                F.avg("volatility_pct").alias("volatility_pct")))
     if not fill_gaps:
         return agg.select("symbol", col, *RESAMPLED_COLUMNS)
-    spans = agg.groupBy("symbol").agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    full = _calendar(spans, freq, col).join(agg, ["symbol", col], "left")
-    filled = F.col("_has").isNull()
-    for c in ("total_volume", "quote_volume"):
-        full = full.withColumn(c, F.when(filled, F.lit(0.0)).otherwise(F.col(c)))
-    full = full.withColumn("trade_count", F.when(filled, F.lit(0).cast("bigint"))
-                           .otherwise(F.col("trade_count")))
-    return full.select("symbol", col, *RESAMPLED_COLUMNS)
+    # Each period row also emits the empty periods up to the next one, so the
+    # calendar comes from the one sort per symbol the returns need anyway,
+    # with no span aggregate or calendar join.
+    nxt = F.lead(col).over(Window.partitionBy("symbol").orderBy(col))
+    agg = agg.withColumn("_next", nxt)
+    last = F.col("_next").isNull()
+    if freq == "month":
+        start = F.trunc(F.col(col), "month")
+        stop = F.when(last, start).otherwise(F.add_months(F.trunc(F.col("_next"), "month"), -1))
+        seq = F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))
+    else:
+        days = 1 if freq == "day" else 7
+        stop = F.when(last, F.col(col)).otherwise(F.date_sub(F.col("_next"), days))
+        seq = F.sequence(F.col(col), stop, F.expr(f"INTERVAL {days} DAYS"))
+    spread = agg.select("*", F.posexplode(seq).alias("_i", "_p"))
+    empty = F.col("_i") > 0
+    period = F.last_day(F.col("_p")) if freq == "month" else F.col("_p")
+    out = [F.col("symbol"), period.alias(col)]
+    for c in RESAMPLED_COLUMNS:
+        if c in ("total_volume", "quote_volume"):
+            out.append(F.when(empty, F.lit(0.0)).otherwise(F.col(c)).alias(c))
+        elif c == "trade_count":
+            out.append(F.when(empty, F.lit(0).cast("bigint")).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.when(~empty, F.col(c)).alias(c))
+    return spread.select(*out)
 
 
 def simple_return(cur: Column, prev: Column) -> Column:

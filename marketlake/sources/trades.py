@@ -36,18 +36,45 @@ def file_month(name: Column) -> Column:
     return F.regexp_extract(name, r"-trades-(\d{4}-\d{2})", 1)
 
 
+def file_ranks(trades: DataFrame) -> DataFrame:
+    """``(source_file, _file_rank)``: a BIGINT that orders the file names.
+
+    The distinct file names are range-sorted across tasks and numbered with
+    ``monotonically_increasing_id``, which grows with the sort order; the
+    table has one row per file, so joining it back is a map-side join.
+    """
+    return (trades.select("source_file").distinct().orderBy("source_file")
+            .withColumn("_file_rank", F.monotonically_increasing_id()))
+
+
+def first_copy(trades: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (symbol, id) with ``columns`` taken from the copy in the
+    smallest file name, plus that ``source_file``.
+
+    Every column is a ``min_by`` on the numeric file rank, so the reduction
+    stays a hash aggregate with a map-side partial step (a string ordering
+    key would force a sort of every trade).
+    """
+    ranks = file_ranks(trades)
+    ranked = trades.join(ranks, "source_file")
+    picked = (ranked.groupBy("symbol", "id")
+              .agg(*[F.min_by(c, "_file_rank").alias(c) for c in columns],
+                   F.min("_file_rank").alias("_file_rank")))
+    return picked.join(ranks, "_file_rank").drop("_file_rank")
+
+
 def ticks(trades: DataFrame) -> DataFrame:
     """Trades reduced to ``(symbol, id, t_us, price, volume)``, one row per (symbol, id).
 
     Repeated lines within a file are copies; a trade that also appears in
     another file takes its values from the file with the smallest name, the
-    same rule the trades table uses.  One grouped aggregate keyed by
-    (symbol, id).
+    same rule the trades table uses.
     """
-    values = F.struct(epoch_to_micros(F.col("timestamp")).alias("t_us"), "price", "volume")
-    return (trades.groupBy("symbol", "id")
-            .agg(F.min_by(values, F.col("source_file")).alias("_v"))
-            .select("symbol", "id", "_v.t_us", "_v.price", "_v.volume"))
+    t = trades.select("symbol", "id", "source_file", "price", "volume",
+                      epoch_to_micros(F.col("timestamp")).alias("t_us"))
+    ranks = file_ranks(t)
+    return (t.join(ranks, "source_file").groupBy("symbol", "id")
+            .agg(*[F.min_by(c, "_file_rank").alias(c) for c in ("t_us", "price", "volume")]))
 
 
 def read_trade_csv(spark: SparkSession, paths: list[str] | str,
