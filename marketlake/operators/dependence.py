@@ -109,32 +109,29 @@ def spread_deciles(daily: DataFrame, q: int = 10) -> DataFrame:
 def cross_correlation(daily: DataFrame, pairs=LAG_PAIRS, max_lag: int = 30, min_n: int = 31) -> DataFrame:
     """corr(x[t+k], y[t]) by row position for k in -max_lag..max_lag.
 
-    The shifted copies come from ``lead`` over one sort per (symbol, pair),
-    and all lags reduce in a single grouped aggregate (no self-join).
+    One sort per (symbol, pair) yields the shifted x values as an array
+    (``lead`` per lag); exploding it gives one row per (day, lag), and a
+    grouped aggregate per lag computes the guarded correlation - no self-join.
     """
     v = with_daily_variables(daily)
     long = _stack_pairs(v, pairs, ["symbol", "day"]) \
         .filter(F.col("xv").isNotNull() & F.col("yv").isNotNull())
     w = Window.partitionBy("symbol", "x", "y").orderBy("day")
     lags = list(range(-max_lag, max_lag + 1))
-    for k in lags:
-        long = long.withColumn(f"_x{k + max_lag}", F.lead("xv", k).over(w) if k else F.col("xv"))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for k in lags:
-        xk, yk = paired(F.col(f"_x{k + max_lag}"), F.col("yv"))
-        aggs += [F.covar_samp(xk, yk).alias(f"_c{k + max_lag}"),
-                 F.stddev_samp(xk).alias(f"_sx{k + max_lag}"),
-                 F.stddev_samp(yk).alias(f"_sy{k + max_lag}")]
-    g = long.groupBy("symbol", "x", "y").agg(*aggs).filter(F.col("n") >= min_n)
-    cells = []
-    for k in lags:
-        i = k + max_lag
-        den = F.col(f"_sx{i}") * F.col(f"_sy{i}")
-        cells.append(F.struct(F.lit(k).alias("lag"), F.when(den > 0, F.col(f"_c{i}") / den).alias("corr")))
-    return (g.select("symbol", "x", "y", "n", F.explode(F.array(*cells)).alias("_l"))
-            .select("symbol", "x", "y", F.col("_l.lag").cast("int").alias("lag"), "n",
-                    F.col("_l.corr").alias("corr"),
-                    (F.lit(1.96) / F.sqrt(F.col("n"))).alias("band")))
+    shifted = F.array(*[F.lead("xv", k).over(w) if k else F.col("xv") for k in lags])
+    n = F.count(F.lit(1)).over(Window.partitionBy("symbol", "x", "y"))
+    rows = (long.select("symbol", "x", "y", "yv", n.alias("n"), shifted.alias("_xs"))
+            .filter(F.col("n") >= min_n)
+            .select("symbol", "x", "y", "n", "yv", F.posexplode("_xs").alias("_i", "xk"))
+            .filter(F.col("xk").isNotNull())
+            .withColumn("lag", (F.col("_i") - max_lag).cast("int")))
+    g = (rows.groupBy("symbol", "x", "y", "lag")
+         .agg(F.first("n").alias("n"), F.covar_samp("xk", "yv").alias("_c"),
+              F.stddev_samp("xk").alias("_sx"), F.stddev_samp("yv").alias("_sy")))
+    den = F.col("_sx") * F.col("_sy")
+    # n >= min_n > max_lag, so every lag keeps at least one row and appears here.
+    return g.select("symbol", "x", "y", "lag", "n", F.when(den > 0, F.col("_c") / den).alias("corr"),
+                    (F.lit(1.96) / F.sqrt(F.col("n"))).alias("band"))
 
 
 def best_lag(ccf: DataFrame) -> DataFrame:

@@ -15,10 +15,13 @@ def _body(name: str) -> str:
 
 
 def load(name: str) -> str:
-    """Statement ``name``; ``{minute_bars}`` and ``{daily_bars}`` expand to those statements."""
+    """Statement ``name``; ``{minute_bars}``, ``{daily_bars}`` and ``{parse_feed_messages}``
+    expand to those statements."""
     text = _raw(name)
     if "{daily_bars}" in text:
         text = text.replace("{daily_bars}", _body("daily_bars"))
+    if "{parse_feed_messages}" in text:
+        text = text.replace("{parse_feed_messages}", _body("parse_feed_messages"))
     if "{minute_bars}" in text:
         text = text.replace("{minute_bars}", _body("minute_bars"))
     return text
