@@ -70,12 +70,14 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key: list[
 
 
 def _plain(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist"):
         return v.tolist()
+    if isinstance(v, tuple):
+        return list(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
