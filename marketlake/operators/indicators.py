@@ -15,23 +15,23 @@ from marketlake.functions.stats import SQRT_365, paired
 ORDER = "day"
 
 
-def series_window(order: str = ORDER) -> Window:
-    return Window.partitionBy("symbol").orderBy(order)
+def series_window(order: str = ORDER, part: tuple[str, ...] = ("symbol",)) -> Window:
+    return Window.partitionBy(*part).orderBy(order)
 
 
-def trailing(n: int, order: str = ORDER) -> Window:
-    return series_window(order).rowsBetween(-(n - 1), 0)
+def trailing(n: int, order: str = ORDER, part: tuple[str, ...] = ("symbol",)) -> Window:
+    return series_window(order, part).rowsBetween(-(n - 1), 0)
 
 
-def full_avg(col: Column, n: int, order: str = ORDER) -> Column:
+def full_avg(col: Column, n: int, order: str = ORDER, part: tuple[str, ...] = ("symbol",)) -> Column:
     """Mean of the last ``n`` rows; NULL unless all ``n`` values are present."""
-    w = trailing(n, order)
+    w = trailing(n, order, part)
     return F.when(F.count(col).over(w) == n, F.avg(col).over(w))
 
 
-def full_std(col: Column, n: int, order: str = ORDER) -> Column:
+def full_std(col: Column, n: int, order: str = ORDER, part: tuple[str, ...] = ("symbol",)) -> Column:
     """Sample std of the last ``n`` rows; NULL unless all ``n`` values are present."""
-    w = trailing(n, order)
+    w = trailing(n, order, part)
     return F.when(F.count(col).over(w) == n, F.stddev_samp(col).over(w))
 
 
@@ -53,9 +53,10 @@ def sma(col: str, n: int, order: str = ORDER) -> Column:
     return full_avg(F.col(col), n, order)
 
 
-def bollinger(col: str, n: int = 50, k: float = 2.0, order: str = ORDER) -> tuple[Column, Column, Column]:
-    mid = full_avg(F.col(col), n, order)
-    sd = full_std(F.col(col), n, order)
+def bollinger(col: str, n: int = 50, k: float = 2.0, order: str = ORDER,
+              part: tuple[str, ...] = ("symbol",)) -> tuple[Column, Column, Column]:
+    mid = full_avg(F.col(col), n, order, part)
+    sd = full_std(F.col(col), n, order, part)
     return mid, mid + k * sd, mid - k * sd
 
 
@@ -70,11 +71,11 @@ def rsi(col: str = "close_price", period: int = 14, order: str = ORDER) -> Colum
 
 
 def with_rsi(df: DataFrame, col: str = "close_price", period: int = 14, order: str = ORDER,
-             out: str = "rsi") -> DataFrame:
-    w = series_window(order)
+             out: str = "rsi", part: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    w = series_window(order, part)
     df = df.withColumn("_d", F.coalesce(F.col(col) - F.lag(col).over(w), F.lit(0.0)))
-    g = full_avg(F.greatest(F.col("_d"), F.lit(0.0)), period, order)
-    loss = full_avg(F.greatest(-F.col("_d"), F.lit(0.0)), period, order)
+    g = full_avg(F.greatest(F.col("_d"), F.lit(0.0)), period, order, part)
+    loss = full_avg(F.greatest(-F.col("_d"), F.lit(0.0)), period, order, part)
     return (df.withColumn("_g", g).withColumn("_l", loss)
             .withColumn(out, F.when(F.col("_g") + F.col("_l") > 0,
                                     100 * F.col("_g") / (F.col("_g") + F.col("_l"))))
@@ -179,3 +180,33 @@ def time_features(ts: Column) -> dict[str, Column]:
     return {"hour": F.hour(ts).cast("int"),
             "day_of_week": (F.dayofweek(ts) - 1).cast("int"),
             "month": F.month(ts).cast("int")}
+
+
+def with_row_chunks(df: DataFrame, order: str, chunk_rows: int, overlap: int,
+                    period: Column | None = None) -> DataFrame:
+    """Number each symbol's rows (``_rn`` from 1) and cut them into chunks of
+    ``chunk_rows`` rows, repeating the last ``overlap`` rows of every chunk at
+    the head of the next one (flag ``_ov``).
+
+    Row windows of up to ``overlap`` rows evaluated per ``(symbol, _chunk)``
+    then equal the per-symbol result on the non-repeated rows, while a
+    symbol's history is spread over many tasks.  Row numbers come from
+    per-(symbol, period) counts and their running sum (a table of one row per
+    period), so no step sorts a whole symbol in one task.
+    """
+    period = period if period is not None else F.date_trunc("month", F.col(order))
+    df = df.withColumn("_period", period)
+    counts = df.groupBy("symbol", "_period").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy("symbol").orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    within = Window.partitionBy("symbol", "_period").orderBy(order)
+    numbered = (df.join(offsets, ["symbol", "_period"])
+                .withColumn("_rn", F.col("_start") + F.row_number().over(within))
+                .drop("_start", "_period"))
+    chunk = F.floor((F.col("_rn") - 1) / chunk_rows)
+    # a row is needed by every later chunk that starts at most ``overlap`` rows after it
+    last_needed = F.floor((F.col("_rn") - 1 + overlap) / chunk_rows)
+    copies = F.transform(F.sequence(chunk, last_needed),
+                         lambda c: F.struct(c.alias("c"), (c != chunk).alias("ov")))
+    return (numbered.select("*", F.explode(copies).alias("_copy"))
+            .select(*numbered.columns, F.col("_copy.c").alias("_chunk"), F.col("_copy.ov").alias("_ov")))

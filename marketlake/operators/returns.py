@@ -117,17 +117,20 @@ def qq_points(daily: DataFrame, measure: str = "daily_return", min_n: int = 3) -
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_return_quantiles(bars: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 10000) -> DataFrame:
+def approx_return_quantiles(bars: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 10000,
+                            chunk_rows: int = 50_000) -> DataFrame:
     """Approximate quantiles of bar-to-bar percent returns per symbol.
 
     ``percentile_approx`` keeps a mergeable sketch per group with rank error
     about ``1/accuracy``, so memory per symbol is bounded however long the
-    history; the count is exact.
+    history; the count is exact.  The previous close comes from row chunks
+    with a one-row overlap, so no task sorts a whole symbol.
     """
-    w = Window.partitionBy("symbol").orderBy("bar_ts")
-    prev = F.lag("close_price").over(w)
-    rets = (bars.select("symbol", "bar_ts", "close_price")
-            .withColumn("_prev", prev)
+    from marketlake.operators.indicators import with_row_chunks
+    chunked = with_row_chunks(bars.select("symbol", "bar_ts", "close_price"), "bar_ts", chunk_rows, 1)
+    w = Window.partitionBy("symbol", "_chunk").orderBy("_rn")
+    rets = (chunked.withColumn("_prev", F.lag("close_price").over(w))
+            .filter(~F.col("_ov"))
             .withColumn("r", F.when(F.col("_prev") != 0,
                                     (F.col("close_price") / F.col("_prev") - 1) * 100))
             .filter(F.col("r").isNotNull()))

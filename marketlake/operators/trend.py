@@ -131,34 +131,35 @@ MINUTE_FEATURE_COLUMNS = [
     "macd", "macd_signal", "macd_histogram", "volatility_7h", "volatility_30h"]
 
 
-def minute_indicators(bars: DataFrame, num_lags: int = 5) -> DataFrame:
+def minute_indicators(bars: DataFrame, num_lags: int = 5, chunk_rows: int = 50_000) -> DataFrame:
     """Time features, close lags and technical indicators on every minute bar.
 
     RSI uses 70 rows, MACD spans 60/130/45 and the volatilities 420 and 1800
     rows, the minute-bar equivalents of the daily settings.  Row windows run
-    on one sort per symbol; the EMAs run as chunked scans by month.
+    per chunk of ``chunk_rows`` bars with an 1801-row overlap (so a long
+    history spreads over many tasks); the EMAs run as chunked scans by month.
     """
-    order = "bar_ts"
-    w = I.series_window(order)
-    df = bars
-    for k, v in I.time_features(F.col("bar_ts")).items():
-        df = df.withColumn(k, v)
+    longest = 1800 + 1          # longest window plus the row RSI differences against
+    df = I.with_row_chunks(bars, "bar_ts", chunk_rows, longest)
+    order, part = "_rn", ("symbol", "_chunk")
+    w = I.series_window(order, part)
+    cols = {k: v for k, v in I.time_features(F.col("bar_ts")).items()}
     for k in range(1, num_lags + 1):
-        df = df.withColumn(f"close_price_lag_{k}", F.lag("close_price", k).over(w))
-    mid, up, lo = I.bollinger("close_price", 50, 2.0, order)
-    df = (df.withColumn("sma_50", mid).withColumn("bb_middle", mid)
-          .withColumn("bb_upper", up).withColumn("bb_lower", lo))
-    df = I.with_rsi(df, period=70, order=order)
-    df = (df.withColumn("volatility_7h", I.full_std(F.col("close_price"), 420, order))
-          .withColumn("volatility_30h", I.full_std(F.col("close_price"), 1800, order)))
-    df = first_row_flag(df, order)
+        cols[f"close_price_lag_{k}"] = F.lag("close_price", k).over(w)
+    mid, up, lo = I.bollinger("close_price", 50, 2.0, order, part)
+    cols.update({"sma_50": mid, "bb_middle": mid, "bb_upper": up, "bb_lower": lo,
+                 "volatility_7h": I.full_std(F.col("close_price"), 420, order, part),
+                 "volatility_30h": I.full_std(F.col("close_price"), 1800, order, part)})
+    df = df.select("*", *[v.alias(k) for k, v in cols.items()])
+    df = I.with_rsi(df, period=70, order=order, part=part)
+    df = df.filter(~F.col("_ov")).withColumn("_first", F.col("_rn") == 1).drop("_ov", "_chunk")
     first, x = F.col("_first"), F.col("close_price")
-    chunk = month_chunk(order)
+    chunk = month_chunk("bar_ts")
     df = linear_scan(df, [ema_recurrence("ema_50", x, 50, first),
                           ema_recurrence("_ema_fast", x, 60, first),
-                          ema_recurrence("_ema_slow", x, 130, first)], order, chunk)
+                          ema_recurrence("_ema_slow", x, 130, first)], "_rn", chunk)
     df = df.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow"))
-    df = linear_scan(df, [ema_recurrence("macd_signal", F.col("macd"), 45, first)], order, chunk)
+    df = linear_scan(df, [ema_recurrence("macd_signal", F.col("macd"), 45, first)], "_rn", chunk)
     df = df.withColumn("macd_histogram", F.col("macd") - F.col("macd_signal"))
     base = [c for c in bars.columns]
     return df.select(*base, *MINUTE_FEATURE_COLUMNS)
