@@ -50,17 +50,23 @@ def ml_ready(indicators: DataFrame, columns=ML_SCALED) -> tuple[DataFrame, DataF
 
 def training_rows(indicators: DataFrame, test_size: float = 0.2, horizon: int = 1) -> DataFrame:
     """Labelled rows: complete indicator rows, target = close of the next complete row,
-    split chronologically with the last ``ceil(test_size * n)`` rows of each symbol as test."""
-    complete = indicators.na.drop()
-    w = Window.partitionBy("symbol").orderBy("bar_ts")
-    labelled = (complete.select("symbol", "bar_ts", "close_price", *FEATURES)
-                .withColumn("target", F.lead("close_price", horizon).over(w))
-                .filter(F.col("target").isNotNull()))
-    n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
-    ranked = labelled.withColumn("_r", F.row_number().over(w)).withColumn("_n", n)
+    split chronologically with the last ``ceil(test_size * n)`` rows of each symbol as test.
+
+    Complete rows are numbered per symbol without a per-symbol sort, the
+    target is an equi-join on (symbol, row + horizon), and the split uses a
+    per-symbol count, so a long history spreads over many tasks.
+    """
+    from marketlake.operators.indicators import with_row_numbers
+    from marketlake.session import materialize
+    complete = indicators.na.drop().select("symbol", "bar_ts", "close_price", *FEATURES)
+    numbered = materialize(with_row_numbers(complete, "bar_ts"), "complete-rows")
+    ahead = numbered.select("symbol", (F.col("_rn") - horizon).alias("_rn"), F.col("close_price").alias("target"))
+    labelled = numbered.join(ahead, ["symbol", "_rn"])
+    counts = labelled.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     n_test = F.ceil(F.col("_n") * F.lit(test_size))
-    return (ranked.withColumn("split", F.when(F.col("_r") > F.col("_n") - n_test, "test").otherwise("train"))
-            .drop("_r", "_n"))
+    return (labelled.join(counts, "symbol")
+            .withColumn("split", F.when(F.col("_rn") > F.col("_n") - n_test, "test").otherwise("train"))
+            .select("symbol", "bar_ts", "close_price", *FEATURES, "target", "split"))
 
 
 def regression_metrics(pred: DataFrame, keys: list[str], y: str = "target", p: str = "prediction") -> DataFrame:

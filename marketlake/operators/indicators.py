@@ -182,6 +182,25 @@ def time_features(ts: Column) -> dict[str, Column]:
             "month": F.month(ts).cast("int")}
 
 
+def with_row_numbers(df: DataFrame, order: str, period: Column | None = None) -> DataFrame:
+    """Add ``_rn``: each symbol's row number (from 1) in ``order``.
+
+    Counts per (symbol, period) and their running sum form a table of one row
+    per period; rows are numbered within their period and offset by it, so no
+    step sorts a whole symbol in one task.
+    """
+    period = period if period is not None else F.date_trunc("month", F.col(order))
+    df = df.withColumn("_period", period)
+    counts = df.groupBy("symbol", "_period").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy("symbol").orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    within = Window.partitionBy("symbol", "_period").orderBy(order)
+    numbered = (df.join(offsets, ["symbol", "_period"])
+                .withColumn("_rn", F.col("_start") + F.row_number().over(within))
+                .drop("_start", "_period"))
+    return numbered
+
+
 def with_row_chunks(df: DataFrame, order: str, chunk_rows: int, overlap: int,
                     period: Column | None = None) -> DataFrame:
     """Number each symbol's rows (``_rn`` from 1) and cut them into chunks of
@@ -194,15 +213,7 @@ def with_row_chunks(df: DataFrame, order: str, chunk_rows: int, overlap: int,
     per-(symbol, period) counts and their running sum (a table of one row per
     period), so no step sorts a whole symbol in one task.
     """
-    period = period if period is not None else F.date_trunc("month", F.col(order))
-    df = df.withColumn("_period", period)
-    counts = df.groupBy("symbol", "_period").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("symbol").orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    within = Window.partitionBy("symbol", "_period").orderBy(order)
-    numbered = (df.join(offsets, ["symbol", "_period"])
-                .withColumn("_rn", F.col("_start") + F.row_number().over(within))
-                .drop("_start", "_period"))
+    numbered = with_row_numbers(df, order, period)
     chunk = F.floor((F.col("_rn") - 1) / chunk_rows)
     # a row is needed by every later chunk that starts at most ``overlap`` rows after it
     last_needed = F.floor((F.col("_rn") - 1 + overlap) / chunk_rows)
