@@ -15,9 +15,11 @@ def _body(name: str) -> str:
 
 
 def load(name: str) -> str:
-    """Statement ``name``; ``{minute_bars}``, ``{daily_bars}`` and ``{parse_feed_messages}``
-    expand to those statements."""
+    """Statement ``name``; ``{cross_correlation}``, ``{daily_bars}``, ``{parse_feed_messages}``
+    and ``{minute_bars}`` expand to those statements (in that order, so nesting works)."""
     text = _raw(name)
+    if "{cross_correlation}" in text:
+        text = text.replace("{cross_correlation}", _body("cross_correlation"))
     if "{daily_bars}" in text:
         text = text.replace("{daily_bars}", _body("daily_bars"))
     if "{parse_feed_messages}" in text:
