@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from marketlake.functions.stats import SQRT_365, chi2_sf, digamma, paired
 from marketlake.operators.indicators import full_std
 
+# Daily variables of the correlation matrix and mutual information study.
 MATRIX_VARIABLES = ["close_price", "total_volume", "quote_volume", "trade_count", "price_range",
                     "volatility_pct", "daily_return", "spread", "spread_pct", "volatility_7d"]
+# (x, y) pairs for the conditional regressions; the lag studies add (daily_return, total_volume).
 REGRESSION_PAIRS = [("total_volume", "volatility_pct"), ("price_range", "trade_count"),
                     ("spread_pct", "total_volume")]
 LAG_PAIRS = REGRESSION_PAIRS + [("daily_return", "total_volume")]

@@ -19,9 +19,12 @@ from pyspark.sql import types as T
 
 from marketlake.operators.boosting import Ensemble, fit_boosted_trees
 
+# Forecaster inputs, in model order.
 FEATURES = ["bb_upper", "min_price", "max_price", "ema_50", "open_price"]
+# Columns z-scored in the model-ready table.
 ML_SCALED = ["close_price", "sma_50", "ema_50", "bb_upper", "bb_middle", "bb_lower", "rsi", "macd",
              "macd_signal", "volatility_7h", "volatility_30h"]
+# Forecaster settings: trees, learning rate, depth, row subsample, seed.
 DEFAULT_PARAMS = {"n_trees": 178, "learning_rate": 0.045, "max_depth": 3, "subsample": 0.85, "seed": 42}
 
 

@@ -13,6 +13,7 @@ from marketlake.operators.recurrence import (
     month_chunk, year_chunk,
 )
 
+# Spans of the bias-adjusted daily EMAs.
 EMA_SPANS = (5, 10, 20, 50, 100, 200)
 
 
