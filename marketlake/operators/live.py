@@ -32,55 +32,58 @@ TRIGGER_SCHEMA = "symbol string, bar_ts timestamp, human_time string, volume_sum
 TRIGGER_COLUMNS = ["symbol", "bar_ts", "human_time", "volume_sum", "max_price", "open_price"]
 
 
-def capture_rule(pdf: pd.DataFrame, seconds: float = 60.0) -> pd.DataFrame:
-    """Apply the capture rule to one symbol's trades (already in trade order).
-
-    The first trade at least ``seconds`` after the last flush closes the
-    open bar (counting itself in it) and opens the next with its price.
-    """
-    ts = pdf["trade_ts"].to_numpy()
-    prices = pdf["price"].to_numpy(dtype="float64").tolist()
-    vols = pdf["volume"].to_numpy(dtype="float64").tolist()
-    micros = (ts.astype("datetime64[us]").astype("int64")).tolist()
+def _capture_scan(seconds: float):
+    """Apply the capture rule over partitions sorted by (symbol, trade order),
+    batch by batch, carrying each symbol's state across batch boundaries."""
     gap = int(seconds * 1_000_000)
-    last_flush = 0
-    vol, high, opn = 0.0, 0.0, None
-    out_ts, out_vol, out_max, out_open = [], [], [], []
-    for t, p, v in zip(micros, prices, vols):
-        if opn is None:
-            opn = p
-        vol += v
-        high = max(high, p)
-        if t - last_flush >= gap:
-            out_ts.append(t)
-            out_vol.append(vol)
-            out_max.append(high)
-            out_open.append(opn)
-            last_flush = t
-            vol, high, opn = 0.0, 0.0, p
-    bar_ts = pd.to_datetime(pd.Series(out_ts, dtype="int64"), unit="us")
-    return pd.DataFrame({"symbol": pdf["symbol"].iloc[0] if len(pdf) else None,
-                         "bar_ts": bar_ts,
-                         "human_time": bar_ts.dt.strftime("%Y-%m-%d %H:%M:%S"),
-                         "volume_sum": out_vol, "max_price": out_max, "open_price": out_open})
-
-
-def _trigger_group(seconds: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(TRADE_ORDER, kind="stable")
-        return capture_rule(pdf, seconds)
+
+    def run(batches):
+        symbol, last_flush, vol, high, opn = None, 0, 0.0, 0.0, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            syms = pdf["symbol"].tolist()
+            micros = pdf["trade_ts"].astype("datetime64[us]").astype("int64").tolist()
+            prices = pdf["price"].astype("float64").tolist()
+            vols = pdf["volume"].astype("float64").tolist()
+            out_sym, out_ts, out_vol, out_max, out_open = [], [], [], [], []
+            for sy, t, p, v in zip(syms, micros, prices, vols):
+                if sy != symbol:
+                    symbol, last_flush, vol, high, opn = sy, 0, 0.0, 0.0, None
+                if opn is None:
+                    opn = p
+                vol += v
+                high = max(high, p)
+                if t - last_flush >= gap:
+                    out_sym.append(sy)
+                    out_ts.append(t)
+                    out_vol.append(vol)
+                    out_max.append(high)
+                    out_open.append(opn)
+                    last_flush = t
+                    vol, high, opn = 0.0, 0.0, p
+            if out_ts:
+                bar_ts = pd.to_datetime(pd.Series(out_ts, dtype="int64"), unit="us")
+                yield pd.DataFrame({"symbol": out_sym, "bar_ts": bar_ts,
+                                    "human_time": bar_ts.dt.strftime("%Y-%m-%d %H:%M:%S"),
+                                    "volume_sum": out_vol, "max_price": out_max, "open_price": out_open})
     return run
 
 
 def trigger_bars(trades: DataFrame, seconds: float = 60.0) -> DataFrame:
     """Bars closed by the capture rule, per symbol.
 
-    The rule is not associative (each flush depends on the previous one), so
-    each symbol's trades form one ordered group.
+    The rule is sequential (each flush depends on the previous one), so each
+    symbol's trades are hash-partitioned together and sorted; the scan then
+    streams through Arrow batches keeping only the open bar as state, so no
+    task holds a symbol's trades in memory.
     """
+    parts = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     t = (trades.filter(F.col("trade_ts").isNotNull())
-         .select("symbol", "trade_ts", "msg_id", "pos", "price", "volume"))
-    return t.groupBy("symbol").applyInPandas(_trigger_group(seconds), TRIGGER_SCHEMA)
+         .select("symbol", "trade_ts", "msg_id", "pos", "price", "volume")
+         .repartition(parts, "symbol")
+         .sortWithinPartitions("symbol", *TRADE_ORDER))
+    return t.mapInPandas(_capture_scan(seconds), TRIGGER_SCHEMA)
 
 
 BATCH_SIZE = 50
