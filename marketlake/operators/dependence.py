@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.stats import SQRT_365, chi2_sf, digamma, paired
+from marketlake.functions.stats import SQRT_365, chi2_sf, digamma
 from marketlake.operators.indicators import full_std
 
 # Daily variables of the correlation matrix and mutual information study.

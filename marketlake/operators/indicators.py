@@ -60,16 +60,6 @@ def bollinger(col: str, n: int = 50, k: float = 2.0, order: str = ORDER,
     return mid, mid + k * sd, mid - k * sd
 
 
-def rsi(col: str = "close_price", period: int = 14, order: str = ORDER) -> Column:
-    """RSI with simple means of gains and losses; the first change counts as 0,
-    NULL in the first ``period-1`` rows and when there is no movement."""
-    w = series_window(order)
-    d = F.coalesce(F.col(col) - F.lag(col).over(w), F.lit(0.0))
-    g = full_avg(F.greatest(d, F.lit(0.0)), period, order)
-    loss = full_avg(F.greatest(-d, F.lit(0.0)), period, order)
-    return F.when(g + loss > 0, 100 * g / (g + loss))
-
-
 def with_rsi(df: DataFrame, col: str = "close_price", period: int = 14, order: str = ORDER,
              out: str = "rsi", part: tuple[str, ...] = ("symbol",)) -> DataFrame:
     w = series_window(order, part)

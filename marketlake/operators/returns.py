@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.stats import norm_ppf
-from marketlake.operators.bars import simple_return
 
 RETURN_MEASURES = ("daily_return", "log_return")
 
@@ -144,4 +143,4 @@ def approx_return_quantiles(bars: DataFrame, probs=QUANTILE_PROBS, accuracy: int
 
 
 __all__ = ["return_summary", "return_histogram", "return_density", "qq_points",
-           "approx_return_quantiles", "long_returns", "simple_return"]
+           "approx_return_quantiles", "long_returns"]

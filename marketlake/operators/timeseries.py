@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlake.functions.stats import norm_ppf
 
@@ -314,4 +313,4 @@ def wavelet_scalogram(daily: DataFrame, max_scale: int = 128) -> DataFrame:
     return r.join(scales, "symbol").groupBy("symbol", "scale").applyInPandas(_wavelet_group, WAVELET_SCHEMA)
 
 
-__all__ = ["shapiro_wilk", "adf_test", "stl_decompose", "wavelet_scalogram", "T"]
+__all__ = ["shapiro_wilk", "adf_test", "stl_decompose", "wavelet_scalogram"]

@@ -3,7 +3,7 @@ and the composite daily and minute feature tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import indicators as I
@@ -166,5 +166,5 @@ def minute_indicators(bars: DataFrame, num_lags: int = 5, chunk_rows: int = 50_0
     return df.select(*base, *MINUTE_FEATURE_COLUMNS)
 
 
-__all__ = ["with_macd", "with_adjusted_emas", "with_kama", "daily_indicators", "minute_indicators",
-           "Window"]
+__all__ = ["with_macd", "with_adjusted_emas", "with_kama", "with_ema", "daily_indicators",
+           "minute_indicators"]
