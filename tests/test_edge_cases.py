@@ -163,3 +163,31 @@ def test_forecaster_round_trip(spark, scratch_dir):
     with_null = df.withColumn("ema_50", F.when(F.col("bar_ts") == start, None).otherwise(F.col("ema_50")))
     p = FC.predict(with_null, reloaded, keep).orderBy("bar_ts").toPandas()
     assert pd.isna(p.prediction.iloc[0]) and p.prediction.iloc[1:].notna().all()
+
+
+def test_qq_points_against_reference(spark, data_root):
+    import os
+    from statistics import NormalDist
+
+    from marketlake.plans import jobs
+    sf = os.path.join(data_root, "sf0.01")
+    got = jobs.qq_points(spark, sf).toPandas()
+    daily = jobs.daily_bars(spark, sf).toPandas()
+    nd = NormalDist()
+    for sym, g in daily.dropna(subset=["daily_return"]).groupby("symbol"):
+        x = np.sort(g.daily_return.to_numpy())
+        n = len(x)
+        rows = got[got.symbol == sym].sort_values("i")
+        if n < 3:
+            assert rows.empty
+            continue
+        m = (np.arange(1, n + 1) - 0.3175) / (n + 0.365)
+        m[-1] = 0.5 ** (1 / n)
+        m[0] = 1 - m[-1]
+        q = np.array([nd.inv_cdf(p) for p in m])
+        assert np.allclose(rows.theoretical, q, rtol=1e-12, atol=1e-12)
+        assert np.allclose(rows.ordered, x)
+        slope, intercept = np.polyfit(q, x, 1)
+        assert math.isclose(rows.slope.iloc[0], slope, rel_tol=1e-7, abs_tol=1e-9)
+        assert math.isclose(rows.intercept.iloc[0], intercept, rel_tol=1e-7, abs_tol=1e-9)
+        assert math.isclose(rows.r.iloc[0], np.corrcoef(q, x)[0, 1], rel_tol=1e-9)
