@@ -14,4 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one stored table.
+
+    All bar, day, week and month boundaries are UTC, so the session time
+    zone is pinned to UTC before any job reads its inputs.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))
