@@ -36,11 +36,37 @@ class Recurrence:
     b: Column
 
 
+def _segment_scan(a: np.ndarray, b: np.ndarray, start: float) -> np.ndarray:
+    """``y[t] = a[t] y[t-1] + b[t]`` from state ``start`` over one segment.
+
+    When ``a`` is one constant after an optional restart row (``a == 0``),
+    the recurrence is an exponential filter and runs in pandas' compiled
+    ``ewm``; otherwise it falls back to a plain loop.
+    """
+    n = len(a)
+    if n == 0:
+        return np.empty(0)
+    rest = a[1:]
+    a0 = rest[0] if n > 1 else a[0]
+    if 0.0 < a0 < 1.0 and (n == 1 or np.all(rest == a0)) and (a[0] == a0 or a[0] == 0.0):
+        alpha = 1.0 - a0
+        seed = start if a[0] == a0 else 0.0
+        values = np.concatenate([[seed], b / alpha])
+        return pd.Series(values).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+    y = np.empty(n)
+    acc = start
+    for i, (ai, bi) in enumerate(zip(a.tolist(), b.tolist())):
+        acc = ai * acc + bi
+        y[i] = acc
+    return y
+
+
 def _local_scan(names: list[str], group_cols: list[str]):
     """Scan rows of partitions sorted by (group, order), restarting at each group.
 
     Works batch by batch over the sorted partition, carrying the running
-    state across batch boundaries, so there is no per-group call overhead.
+    state across batch boundaries; within a batch each group's run is one
+    vectorised segment, so there is no per-row or per-group call overhead.
     """
     a_cols = [f"_a_{nm}" for nm in names]
     b_cols = [f"_b_{nm}" for nm in names]
@@ -55,18 +81,24 @@ def _local_scan(names: list[str], group_cols: list[str]):
             pdf = pdf.reset_index(drop=True)
             a = pdf[a_cols].to_numpy(dtype="float64")
             b = pdf[b_cols].to_numpy(dtype="float64")
-            keys = list(pdf[group_cols].itertuples(index=False, name=None))
+            keys = pdf[group_cols]
+            change = (keys != keys.shift()).any(axis=1).to_numpy()
+            first_key = tuple(keys.iloc[0])
+            change[0] = first_key != prev_key
+            starts = np.flatnonzero(change).tolist()
+            bounds = ([0] if not change[0] else []) + starts + [len(pdf)]
             y = np.empty_like(a)
             p = np.empty_like(a)
-            for i in range(len(keys)):
-                if keys[i] != prev_key:
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                if change[lo]:
                     acc = np.zeros(len(names))
                     prod = np.ones(len(names))
-                    prev_key = keys[i]
-                acc = a[i] * acc + b[i]
-                prod = prod * a[i]
-                y[i] = acc
-                p[i] = prod
+                for j in range(len(names)):
+                    y[lo:hi, j] = _segment_scan(a[lo:hi, j], b[lo:hi, j], acc[j])
+                    p[lo:hi, j] = prod[j] * np.cumprod(a[lo:hi, j])
+                acc = y[hi - 1].copy()
+                prod = p[hi - 1].copy()
+            prev_key = tuple(keys.iloc[-1])
             cols = {}
             for j, nm in enumerate(names):
                 cols[f"_y_{nm}"] = y[:, j]
