@@ -15,17 +15,13 @@ def _body(name: str) -> str:
 
 
 def load(name: str) -> str:
-    """Statement ``name``; ``{cross_correlation}``, ``{daily_bars}``, ``{parse_feed_messages}``
-    and ``{minute_bars}`` expand to those statements (in that order, so nesting works)."""
+    """Statement ``name``; a ``{other}`` placeholder naming another statement
+    expands to that statement's body, so statements can build on each other."""
     text = _raw(name)
-    if "{cross_correlation}" in text:
-        text = text.replace("{cross_correlation}", _body("cross_correlation"))
-    if "{daily_bars}" in text:
-        text = text.replace("{daily_bars}", _body("daily_bars"))
-    if "{parse_feed_messages}" in text:
-        text = text.replace("{parse_feed_messages}", _body("parse_feed_messages"))
-    if "{minute_bars}" in text:
-        text = text.replace("{minute_bars}", _body("minute_bars"))
+    for other in available():
+        token = "{" + other + "}"
+        if other != name and token in text:
+            text = text.replace(token, _body(other))
     return text
 
 
