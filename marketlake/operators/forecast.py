@@ -66,7 +66,8 @@ def training_rows(indicators: DataFrame, test_size: float = 0.2, horizon: int =
     ahead = numbered.select("symbol", (F.col("_rn") - horizon).alias("_rn"), F.col("close_price").alias("target"))
     labelled = numbered.join(ahead, ["symbol", "_rn"])
     counts = labelled.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    n_test = F.ceil(F.col("_n") * F.lit(test_size))
+    # exact decimal product: 0.2 as a double would make ceil(15 * 0.2) = 4
+    n_test = F.ceil(F.col("_n") * F.lit(str(test_size)).cast("decimal(12,6)"))
     return (labelled.join(counts, "symbol")
             .withColumn("split", F.when(F.col("_rn") > F.col("_n") - n_test, "test").otherwise("train"))
             .select("symbol", "bar_ts", "close_price", *FEATURES, "target", "split"))

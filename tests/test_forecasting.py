@@ -25,7 +25,7 @@ def _reference(ind_pdf):
         g = g.copy()
         g["target"] = g.close_price.shift(-1)
         g = g.dropna(subset=["target"])
-        n, k = len(g), math.ceil(0.2 * len(g))
+        n, k = len(g), -(-len(g) // 5)   # exact ceil(0.2 n)
         g["split"] = ["train"] * (n - k) + ["test"] * k
         parts.append(g[["symbol", "bar_ts", "close_price", *FEATURES, "target", "split"]])
     return pd.concat(parts, ignore_index=True)
