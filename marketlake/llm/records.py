@@ -39,27 +39,27 @@ CRC_BLOCK = 4096
 
 
 @lru_cache(maxsize=1)
-def _crc_tables() -> np.ndarray:
-    """Row k: CRC-32C state after one byte and k zero bytes, for each value of the byte."""
+def _crc_tables() -> tuple[np.ndarray, np.ndarray]:
+    """CRC-32C states by distance from a block's end and byte, in one row, and where each distance starts in it."""
     first = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         first = np.where(first & 1, (first >> 1) ^ np.uint32(0x82F63B78), first >> 1)
     rows = [first]
     while len(rows) < CRC_BLOCK:
         rows.append((rows[-1] >> 8) ^ first[rows[-1] & 255])
-    return np.stack(rows)
+    return np.concatenate(rows), np.arange(CRC_BLOCK - 1, -1, -1) * 256
 
 
 def crc32c(data: bytes) -> int:
     """CRC-32C (Castagnoli) of ``data``."""
-    tables, state = _crc_tables(), 0xFFFFFFFF
+    (states, distances), state = _crc_tables(), 0xFFFFFFFF
     for start in range(0, len(data), CRC_BLOCK):
-        block = np.frombuffer(data, np.uint8, min(CRC_BLOCK, len(data) - start), start).copy()
+        block = bytearray(data[start:start + CRC_BLOCK])
         size = len(block)
-        head = np.frombuffer(struct.pack("<I", state), np.uint8)[:size]
-        block[:len(head)] ^= head
+        for i in range(min(size, 4)):
+            block[i] ^= state >> (8 * i) & 255
         left = state >> (8 * size) if size < 4 else 0
-        state = int(np.bitwise_xor.reduce(tables[np.arange(size - 1, -1, -1), block])) ^ left
+        state = int(np.bitwise_xor.reduce(states.take(distances[-size:] + np.frombuffer(block, np.uint8)))) ^ left
     return state ^ 0xFFFFFFFF
 
 
@@ -87,8 +87,8 @@ def unframe(record: bytes) -> bytes:
 class WordEncoder(dict):
     """Token ids, as bytes, of text between spaces; encodes each word once.
 
-    Byte-level tokenizers start a new piece at a space before other text, so
-    such words can be encoded apart and joined.
+    Byte-level tokenizers start a new piece at a space before other text and
+    where letters end, so such pieces can be encoded apart and joined.
     """
 
     def __init__(self, model: str):
@@ -98,13 +98,37 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model = self.tokenizer.model
+        self.mark = lru_cache(maxsize=10_000)(self.whole)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # Byte-level vocabularies write bytes that have no visible character as characters from 256 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [byte for byte in range(256) if byte not in visible]
+        self.characters = {byte: 256 + i for i, byte in enumerate(hidden)}
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        """Ids of a text that starts with one space at most or is encoded as a whole."""
+        letters = text.removeprefix(" ")
+        if letters.isalpha():
+            piece = (text.replace(" ", chr(self.characters[32])) if text.isascii() else
+                     text.encode().decode("latin-1").translate(self.characters))
+            return self.packed([token.id for token in self.model.tokenize(piece)])
+        if letters[:-1].isalpha() and not letters[-1].isspace():
+            return self.ids(text[:-1]) + self.mark(letters[-1])
+        return self.whole(text)
+
+    def whole(self, text: str) -> bytes:
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        found = self.ids(" " + word)
+        head, line, tail = word.partition("\n")
+        if head and tail and not head[-1].isspace() and not tail[0].isspace():
+            found = self[head] + self.mark(line) + self.ids(tail)
+        else:
+            found = self.ids(" " + word)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -114,8 +138,8 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
         if "" in words or any(word[0].isspace() for word in words):  # runs of white space stay whole
-            return self.ids(text)
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+            return self.whole(text)
+        return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -132,8 +156,8 @@ def _reader(uri: str) -> pa.NativeFile:
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and write them as record files in ascending ``doc_id`` order.
 
-    Returns one row per file: ``part`` (files ascend by it), ``file``,
-    ``records`` and ``tokens``. ``folder`` is a new folder that all executors
+    Returns one row per file: ``file``, ``records``, ``tokens`` and ``ahead``
+    (token ids in all files before it). ``folder`` is a new folder that all executors
     share. A null text is empty, every document ends with ``end_id``, a null
     ``doc_id`` comes first and repeated ids stay side by side. The special
     tokens' strings in a text are ordinary text. Files of lost or repeated
@@ -148,7 +172,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         if head is None:
             return
         encoder, part = _encoder(model), TaskContext.get().partitionId()
-        end = np.array([end_id], encoder.kind).tobytes()
+        end = encoder.packed([end_id])
         name = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}"
         system, path = fs.FileSystem.from_uri(name)
         system.create_dir(path.rpartition("/")[0])
@@ -157,11 +181,11 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
             for batch in chain([head], batches):
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     ids = encoder.encode(text.as_py() or "") + end
-                    record = frame(struct.pack(HEADER, encoder.kind.itemsize, doc_id is not None, doc_id or 0) + ids)
+                    record = frame(struct.pack(HEADER, encoder.width, doc_id is not None, doc_id or 0) + ids)
                     out.write(record)
                     offsets.append(at)
                     at += len(record)
-                    tokens += len(ids) // encoder.kind.itemsize
+                    tokens += len(ids) // encoder.width
         with system.open_output_stream(f"{path}.index") as out:
             out.write(np.array([*offsets, at], "<u8").tobytes())
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "records": [len(offsets)],
@@ -169,45 +193,48 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id", "text")
-    return materialize(ordered.mapInArrow(write, "part long, file string, records long, tokens long"), "record-files")
+    files = materialize(ordered.mapInArrow(write, "part long, file string, records long, tokens long"), "record-files")
+    # One row per file, so the running sum is short.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("file", "records", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("ahead"))
 
 
 def record_index(files: DataFrame) -> DataFrame:
-    """One row per record of ``files`` (column ``file``): ``file``, ``number``, ``offset``, ``bytes``."""
+    """One row per record of ``files`` (columns ``file`` and ``ahead``): also ``number``, ``offset``, ``bytes``."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in frames:
-            for name in table["file"]:
+            for name, ahead in zip(table["file"], table["ahead"]):
                 system, path = fs.FileSystem.from_uri(f"{name}.index")
                 with system.open_input_file(path) as source:
                     offsets = np.frombuffer(source.read(), "<u8").astype(np.int64)
-                yield pd.DataFrame({"file": name, "number": np.arange(len(offsets) - 1), "offset": offsets[:-1],
+                yield pd.DataFrame({"file": name, "ahead": ahead, "number": np.arange(len(offsets) - 1), "offset": offsets[:-1],
                                     "bytes": np.diff(offsets)})
 
-    spread = files.select("file").repartition(max(1, files.count()))
-    return spread.mapInPandas(read, "file string, number long, offset long, bytes long")
+    spread = files.select("file", "ahead").repartition(max(1, files.count()))
+    return spread.mapInPandas(read, "file string, ahead long, number long, offset long, bytes long")
 
 
 def read_records(index: DataFrame) -> DataFrame:
     """Read the records of an index, in its order, after checking their checksums.
 
-    Returns ``file``, ``doc_id``, ``before`` (token ids that precede the
-    record in its file) and ``ids`` (token ids as little-endian unsigned
-    32-bit numbers). Shuffle the index to read in another order.
+    Returns ``doc_id``, ``start`` (token ids before the record in all files)
+    and ``ids`` (token ids as little-endian unsigned 32-bit numbers). Shuffle
+    the index to read in another order.
     """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in frames:
             for start in range(0, len(table), 1000):
                 rows = []
-                for name, number, offset, size in table.iloc[start:start + 1000].itertuples(index=False):
+                for name, ahead, number, offset, size in table.iloc[start:start + 1000].itertuples(index=False):
                     payload = unframe(_reader(f"{name}.records").read_at(size, offset))
                     width, has_id, doc_id = struct.unpack_from(HEADER, payload)
                     ids = np.frombuffer(payload, f"<u{width}", offset=HEADER_BYTES)
                     before = (offset - number * (FRAME_BYTES + HEADER_BYTES)) // width
-                    rows.append((name, doc_id if has_id else None, before, ids.astype("<u4").tobytes()))
-                yield pd.DataFrame(rows, columns=["file", "doc_id", "before", "ids"]).astype({"doc_id": "Int64"})
+                    rows.append((doc_id if has_id else None, ahead + before, ids.astype("<u4").tobytes()))
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"]).astype({"doc_id": "Int64"})
 
-    return index.select("file", "number", "offset", "bytes").mapInPandas(
-        read, "file string, doc_id long, before long, ids binary")
+    return index.select("file", "ahead", "number", "offset", "bytes").mapInPandas(
+        read, "doc_id long, start long, ids binary")
 
 
 def token_spans(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
@@ -217,12 +244,9 @@ def token_spans(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
     ``n_tokens`` and ``ids_crc32``. An empty table gives no rows.
     """
     files = write_token_records(docs, folder, tokenizer_file)
-    # One row per file, so the running sum is short.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("file_start"))
-    return read_records(record_index(files)).join(starts, "file").select(
-        "doc_id", (F.col("file_start") + F.col("before")).alias("start"),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_records(record_index(files)).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
 
 
 def token_records(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from marketlake.llm import records
 
 TEXTS = ["", "plain words here", " lead and  double   spaces ", "tab\tand \n newline\n\n end", None, "Ünï ç e  x",
-         "it's 12 we'll <|endoftext|> ok", "long " * 30_000, "same", "same", " \n", "a\x1c b \x1c c"]
+         "it's 12 we'll <|endoftext|> ok", "long " * 30_000, "same", "same", " \n", "a\x1c b \x1c c",
+         "one.\nTwo three,\nfour\n five 5a a5 x\u0301 don't d' \u00a0x end?\n"]
 
 
 @pytest.fixture(scope="module")
