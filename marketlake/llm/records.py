@@ -12,6 +12,7 @@ that records can be read in any order.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -34,7 +35,8 @@ HEADER_BYTES, FRAME_BYTES = struct.calcsize(HEADER), 16
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words whose ids a Python worker remembers, and the longest word it remembers.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 40
+CACHED_WORDS, CACHED_LENGTH = 600_000, 40
+WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 CRC_BLOCK = 4096
 
 
@@ -136,9 +138,9 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if "" in words or any(word[0].isspace() for word in words):  # runs of white space stay whole
+        if WIDE_SPACE.search(text):  # runs of white space stay whole
             return self.whole(text)
+        first, *words = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
