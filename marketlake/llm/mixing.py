@@ -74,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     place = F.pmod(F.xxhash64("doc_key", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     placed = sized.withColumn("source_key", F.xxhash64("source", F.col("source").isNull())).join(
         by_source, "source_key").withColumn("place", place).withColumn(
-        "stretch", F.floor(F.col("place") * F.col("stretches")))
+        "stretch", F.floor(F.col("place") * F.col("stretches"))).repartition("source_key", "stretch")
     ahead = Window.partitionBy("source_key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("source_key", "stretch").agg(F.sum("size").alias("words")).select(
         "source_key", "stretch", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("words_ahead"))
