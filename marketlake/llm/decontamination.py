@@ -11,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import document_key, document_text, without_documents
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -28,8 +29,7 @@ def words(text: Column | str) -> Column:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id"), F.xxhash64(F.col("doc_id"), text).alias("doc_key"), text.alias("text"))
+    return docs.select("doc_id", document_key().alias("doc_key"), document_text().alias("text"))
 
 
 def postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
@@ -158,6 +158,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         ((n_hit > 0) & (WORDS_PER_HIT * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs``, with all their columns, without contaminated documents."""
+    return without_documents(docs, materialize(contamination(docs, benchmark).where("contaminated"), "contaminated"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages of 13 words in all documents."""
     return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop(

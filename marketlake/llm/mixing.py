@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import copied_if_small, document_key, document_text, without_repeated_rows
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
                 seed: int = SEED) -> DataFrame:
     """How often each document is taken so that every source's words come near its target.
 
-    Returns ``doc_id``, ``doc_key`` (hash of id, source and text), ``size``
+    Returns ``doc_id``, ``doc_key`` (hash of id and text), ``size``
     (words between ASCII white space; 0 for null), ``source_size``, ``target``
     and ``copies``. All documents of a source are repeated as often as its
     target holds the source whole; the rest is filled with one more copy of
@@ -59,10 +60,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     the target. Equal input and seed give equal copies. A null source is a
     source of its own; repeated rows count one by one.
     """
-    text = F.col("text").cast("string")
     sized = materialize(docs.select(
-        F.col("doc_id"), F.col("source"), F.xxhash64("doc_id", "source", text).alias("doc_key"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "document-sizes")
+        "doc_id", "source", document_key().alias("doc_key"),
+        F.regexp_count(document_text(), F.lit(WORD)).cast("long").alias("size")), "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     targets = source_targets(totals.drop("docs"), weights, total, max_epochs)
     by_source = targets.join(totals.select(F.col("source").alias("named"), "docs"), F.col("source").eqNullSafe(
@@ -95,6 +95,17 @@ def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = WEIGHT_CYCLE) -> Da
         F.array(*map(F.lit, cycle)), (order % len(cycle) + 1).cast("int")).alias("weight"))
 
 
+def take_mix(docs: DataFrame, weights: DataFrame, total: float | None = None, max_epochs: float = MAX_EPOCHS,
+             seed: int = SEED) -> DataFrame:
+    """The mix itself: ``docs``, with all their columns, each as often as ``mix_sources`` takes it."""
+    mix = materialize(mix_sources(docs, weights, total, max_epochs, seed).select("doc_key", "copies"), "mix")
+    taken = mix.groupBy("doc_key").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0").select(
+        F.col("doc_key").alias("named_key"), F.sequence(F.lit(1), "copies").alias("turns"))
+    single = without_repeated_rows(docs, mix)
+    return single.join(copied_if_small(taken), document_key() == F.col("named_key")).select(
+        *(single[name] for name in docs.columns), F.explode("turns").alias("turn_of_copy")).drop("turn_of_copy")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents: sources weigh 1, 2, 3 in turn and none is repeated more than three times."""
     docs = read_table(spark, data_dir, "documents")

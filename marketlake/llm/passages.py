@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import document_key, document_text
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -22,10 +23,8 @@ MIN_WORDS = 20
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``doc_key`` (a hash of id and text, which tells apart texts that share an id) and ``text``."""
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("doc_key"),
-                       F.coalesce(text, F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("doc_key"),
+                       document_text().alias("text"))
 
 
 def sentence_runs(docs: DataFrame, run_sentences: int = RUN_SENTENCES) -> DataFrame:

@@ -14,21 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import copied_if_small, document_key, document_text, without_documents
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
 ORDER, CHARACTER_BITS = 4, 16
 # Share of trusted documents of a language that pass, measured on one trusted text in five that is not trained on.
 KEPT_SHARE, HELD_OUT = 0.99, 5
-# Tables up to this many rows (under 100 MB) are copied to all tasks; larger ones are joined by shuffling.
-COPIED_ROWS = 4_000_000
 PIECE = 1 << 20
 
 
-def _copied_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= COPIED_ROWS else table
-
-
 def character_runs(text: str) -> Iterator[np.ndarray]:
     """Every run of four characters of a text between line breaks, in pieces of bounded size."""
     text = "\n" * (ORDER - 1) + text + "\n"
@@ -119,16 +114,10 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     runs = docs.select("doc_key", "text").mapInArrow(runs_of, "doc_key long, runs array<long>, counts array<long>")
     rows = runs.select("doc_key", F.explode(F.arrays_zip("runs", "counts")).alias("x")).select(
         "doc_key", F.col("x.runs").alias("run"), F.col("x.counts").alias("n"))
-    return rows.join(_copied_if_small(model), "run").groupBy("doc_key").agg(
+    return rows.join(copied_if_small(model), "run").groupBy("doc_key").agg(
         F.exp(-F.sum(F.col("n") * F.col("log_p")) / F.sum("n")).alias("perplexity"))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``text`` and ``doc_key``, a hash of id and text."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select("doc_id", "lang", text.alias("text"), F.xxhash64("doc_id", text).alias("doc_key"))
-
-
 def rate_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """Rate all documents by a model of the ``trusted`` ones (``doc_id``).
 
@@ -139,10 +128,10 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_S
     and empty texts have no perplexity and are not kept. Repeated rows get
     equal answers, a null language is one of its own.
     """
-    texts = keyed_texts(docs)
+    texts = docs.select("doc_id", "lang", document_text().alias("text"), document_key().alias("doc_key"))
     ids = materialize(trusted.select("doc_id").where("doc_id is not null").distinct(), "trusted")
     is_trusted, apart = F.coalesce("trusted", F.lit(False)), F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
-    marked = texts.join(_copied_if_small(ids.withColumn("trusted", F.lit(True))), "doc_id", "left").withColumns(
+    marked = texts.join(copied_if_small(ids.withColumn("trusted", F.lit(True))), "doc_id", "left").withColumns(
         {"trained": is_trusted & ~apart, "held_out": is_trusted & apart})
     runs = materialize(count_runs(marked.where("text <> ''")), "character-runs")
     model = materialize(log_probabilities(runs), "character-model")
@@ -156,6 +145,11 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_S
         "doc_id", "doc_key", "lang", "perplexity", "max_perplexity", keep.alias("keep"))
 
 
+def keep_good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs``, with all their columns, without those that ``rate_quality`` does not keep."""
+    return without_documents(docs, materialize(rate_quality(docs, trusted).where("not keep"), "rejected"))
+
+
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """Documents that people have labelled as good and harmless."""
     return labels.where("quality = 1 and toxic = 0").select("doc_id")

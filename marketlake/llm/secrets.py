@@ -7,6 +7,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import document_key, document_text
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -29,8 +30,7 @@ MIN_LOG_RATIO = log(1000)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select("doc_id", F.xxhash64("doc_id", text).alias("doc_key"), text.alias("text"))
+    return docs.select("doc_id", document_key().alias("doc_key"), document_text().alias("text"))
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
+from marketlake.llm.tables import document_key, document_text, without_documents, without_repeated_rows
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -23,9 +24,9 @@ BLOCKS = 8
 CHUNK = 1 << 16
 
 
-def simhash(text: bytes | None, shingle_words: int) -> int:
+def simhash(text: bytes, shingle_words: int) -> int:
     """64-bit fingerprint of one UTF-8 text; bit i is set if it is set in over half the shingle hashes."""
-    words = (text or b"").lower().split()
+    words = text.lower().split()
     if not words:
         return 0
     shingles = max(1, len(words) - shingle_words + 1)
@@ -38,7 +39,7 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed long holding 64 bits) of every document.
+    """``doc_id``, ``doc_key`` and ``fingerprint`` (a signed long holding 64 bits) of every document.
 
     A-Z are lower-cased and words split at ASCII white space. A text with
     fewer words than a shingle is one shingle; one without words, or null,
@@ -46,12 +47,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [simhash(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
-                                             names=["doc_id", "fingerprint"])
+            prints = [simhash(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints, pa.int64())],
+                                             names=["doc_id", "doc_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(
-        hash_texts, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), document_key(), document_text().cast("binary")).mapInArrow(
+        hash_texts, "doc_id long, doc_key long, fingerprint long")
 
 
 def _linked(members: np.ndarray, max_bits: int) -> np.ndarray:
@@ -104,23 +105,33 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
-
-    Documents whose fingerprints differ in at most ``max_bits`` bits are
-    linked; ``component_id`` is the smallest ``doc_id`` that links reach. Null
-    and empty texts share fingerprint zero. Repeated rows stay, a null
-    ``doc_id`` never names a component, and an empty table gives no rows.
-    Other columns are not read.
+    """Group all documents by links between fingerprints at most ``max_bits`` bits apart.
+
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits),
+    ``component_id`` (the smallest ``doc_id`` that links reach), ``doc_key``
+    and ``keep``, which marks that document. Null and empty texts share
+    fingerprint zero. Repeated rows stay, a null ``doc_id`` names a component
+    only if it has no other, and an empty table gives no rows. Other columns
+    are not read.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
+    classes = materialize(prints.groupBy("fingerprint").agg(first), "fingerprint-classes")
     nodes = connected_components(link_fingerprints(classes, max_bits))
     placed = classes.join(nodes, classes.fingerprint == nodes.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("fingerprint", "component_id")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    named = placed.join(placed.groupBy("component").agg(F.min("first").alias("kept")), "component").select(
+        "fingerprint", "kept")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("kept.doc_id").alias("component_id"), "doc_key", (F.col("doc_key") == F.col("kept.doc_key")).alias("keep"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group, with all columns of ``docs``: the one with the smallest ``doc_id``."""
+    groups = materialize(near_duplicates(docs, shingle_words, max_bits).select("doc_key", "keep"), "near-duplicates")
+    kept = without_documents(docs, groups.where("not keep"))
+    return without_repeated_rows(kept, groups.where("keep"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

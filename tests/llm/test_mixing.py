@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from marketlake.llm.mixing import cycled_weights, mix_sources, source_targets
+from marketlake.llm.mixing import cycled_weights, mix_sources, source_targets, take_mix
 
 SCHEMA = "doc_id long, text string, source string, size int"
 
@@ -54,6 +54,18 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted((r.doc_key, r.copies) for r in rows_out) == sorted((r.doc_key, r.copies) for r in again.collect())
 
 
+def test_taken_rows_follow_the_mix(spark):
+    rows = [(i, "word " * (i % 9), "ab"[i % 3 > 0], i) for i in range(90)] + [(7, "word " * 7, "b", 7)] * 4
+    docs = spark.createDataFrame(rows, SCHEMA)
+    weights = cycled_weights(docs)
+    taken = take_mix(docs, weights)
+    assert taken.columns == docs.columns
+    expected = Counter()
+    for row in mix_sources(docs, weights).collect():
+        expected[row.doc_id] += row.copies
+    assert Counter(r.doc_id for r in taken.collect()) == +expected
+
+
 def test_weights_follow_code_points(spark):
     docs = spark.createDataFrame([(s,) for s in ("b", "B", None, "é", "a", "z", "b")], "source string")
     assert dict(cycled_weights(docs).collect()) == {"B": 1, "a": 2, "b": 3, "z": 1, "é": 2, None: 3}

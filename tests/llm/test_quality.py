@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from marketlake.llm import quality
+from marketlake.llm import quality, tables
 
 SCHEMA = "doc_id long, text string, lang string, perplexity int"
 
@@ -62,9 +62,9 @@ def documents(rng, count, start=0):
     return rows
 
 
-@pytest.mark.parametrize("copied_rows", [quality.COPIED_ROWS, 0])
+@pytest.mark.parametrize("copied_rows", [tables.COPIED_ROWS, 0])
 def test_held_out_verdicts(spark, monkeypatch, copied_rows):
-    monkeypatch.setattr(quality, "COPIED_ROWS", copied_rows)
+    monkeypatch.setattr(quality, "copied_if_small", lambda table: tables.copied_if_small(table, copied_rows))
     rows = documents(random.Random(9), 1200) + [(5000, None, "x", 0), (5001, "", "x", 0), (5002, "new", "y", 0)]
     rows += [rows[11], (None, rows[11][1], "x", 0), (5003, "q" * 2_500_000, "x", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)

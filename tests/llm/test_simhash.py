@@ -5,7 +5,7 @@ import random
 import xxhash
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.simhash import fingerprints, link_fingerprints, near_duplicates
+from marketlake.llm.simhash import drop_near_duplicates, fingerprints, link_fingerprints, near_duplicates
 
 SCHEMA = "doc_id long, text string, fingerprint string, component long"
 
@@ -42,7 +42,7 @@ def test_groups_match_plain_evaluation(spark):
     data = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
     prints = {i: plain_fingerprint(t) for i, t in rows}
     expected = {(i, f"{prints[i]:016x}", c) for i, c in plain_components(prints).items()}
-    assert {tuple(r) for r in near_duplicates(data).collect()} == expected
+    assert {tuple(r)[:3] for r in near_duplicates(data).collect()} == expected
     assert len({c for _, _, c in expected}) < len(rows)
 
 
@@ -55,6 +55,15 @@ def test_long_text_and_repeated_rows(spark):
     assert near_duplicates(data.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(3, text, "a", 1), (2, text + " end", "b", 2), (2, text + " end", "c", 3), (9, "other words here", "d", 4),
+            (None, text, "e", 5), (None, "no id at all", "f", 6)]
+    got = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert got.columns == ["doc_id", "text", "fingerprint", "component"]
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in got.collect()) == [(0, "no"), (2, "w0"), (9, "ot")]
+
+
 def test_dense_cloud_of_fingerprints_needs_no_pairs(spark):
     cloud = spark.range(1 << 12).withColumnRenamed("id", "fingerprint")
     links = link_fingerprints(cloud, 1)
@@ -63,7 +72,7 @@ def test_dense_cloud_of_fingerprints_needs_no_pairs(spark):
 
 def test_fingerprints_ignore_other_columns(spark):
     data = spark.createDataFrame([(1, "a b c", "clash", 9)], SCHEMA)
-    assert fingerprints(data).columns == ["doc_id", "fingerprint"]
+    assert fingerprints(data).columns == ["doc_id", "doc_key", "fingerprint"]
 
 
 def test_components_of_a_chain(spark):
