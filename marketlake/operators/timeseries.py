@@ -66,7 +66,7 @@ def shapiro_wilk(daily: DataFrame, measure: str = "daily_return") -> DataFrame:
     whole = Window.partitionBy("symbol")
     r = (vals.withColumn("i", F.row_number().over(w))
          .withColumn("n", F.count(F.lit(1)).over(whole))
-         .filter((F.col("n") >= 3) & (F.col("n") <= 5000))
+         .filter(F.col("n") >= 3)
          .withColumn("m", norm_ppf((F.col("i") - 0.375) / (F.col("n") + 0.25)))
          .withColumn("mtm", F.sum(F.col("m") * F.col("m")).over(whole))
          .withColumn("m_last", F.max("m").over(whole))
@@ -294,10 +294,9 @@ def _wavelet_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("day")
     x = pdf["daily_return"].to_numpy(dtype="float64")
     s = int(pdf["scale"].iloc[0])
-    coef = np.convolve(x, morlet_kernel(s)[::-1], mode="same") if len(x) else x
-    if len(coef) != len(x):
-        mid = (len(coef) - len(x)) // 2
-        coef = coef[mid:mid + len(x)]
+    kernel = morlet_kernel(s)
+    centre = len(kernel) // 2
+    coef = np.convolve(x, kernel[::-1])[centre:centre + len(x)]
     return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "scale": s, "day": pdf["day"].to_numpy(),
                          "magnitude": np.abs(coef)})
 

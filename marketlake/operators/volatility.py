@@ -53,11 +53,20 @@ def garch_loglik(r: np.ndarray, mu: float, omega: float, alpha: float, beta: flo
     return float(-0.5 * np.sum(_LOG_2PI + np.log(s) + e * e / s))
 
 
+# Keeps alpha + beta strictly below 1, so that the variance has a finite mean.
+MAX_PERSISTENCE = 1 - 1e-6
+
+
+def _logistic(x: float) -> float:
+    """``1 / (1 + exp(-x))`` without overflow."""
+    return 0.5 * (1.0 + math.tanh(0.5 * x))
+
+
 def _unpack(theta: np.ndarray, scale: float) -> tuple[float, float, float, float]:
     mu = theta[0] * scale
-    omega = math.exp(theta[1]) * scale * scale
-    persistence = 1.0 / (1.0 + math.exp(-theta[2]))
-    share = 1.0 / (1.0 + math.exp(-theta[3]))
+    omega = math.exp(min(theta[1], 100.0)) * scale * scale
+    persistence = MAX_PERSISTENCE * _logistic(theta[2])
+    share = _logistic(theta[3])
     return mu, omega, share * persistence, (1 - share) * persistence
 
 

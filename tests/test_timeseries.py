@@ -67,3 +67,26 @@ def test_clusters_are_ordered_by_volatility(spark):
     assert set(got.regime) <= {"low", "medium", "high"} and len(got) == len(r)
     means = got.groupby("cluster").conditional_vol.mean()
     assert list(means.index) == sorted(means.index) and means.is_monotonic_increasing
+
+
+def test_shapiro_wilk_takes_long_series(spark):
+    frame = _frame(spark, {"daily_return": np.random.default_rng(5).normal(size=6000)})
+    row = TS.shapiro_wilk(frame).first()
+    assert row.n == 6000 and row.w_statistic > 0.999
+
+
+def test_wavelet_keeps_a_spike_on_its_day(spark):
+    for n in (255, 256):
+        spike = np.zeros(n)
+        spike[100] = 1.0
+        got = TS.wavelet_scalogram(_frame(spark, {"daily_return": spike})).toPandas()
+        peaks = got.loc[got.groupby("scale").magnitude.idxmax()]
+        assert len(peaks) == n // 2 - 1
+        assert set(peaks.day) == {dt.date(2019, 1, 1) + dt.timedelta(days=100)}
+
+
+def test_garch_runs_on_every_symbol(spark, data_root):
+    from marketlake.plans import jobs
+
+    fits = jobs.garch_volatility(spark, f"{data_root}/sf0.1").select("symbol").distinct().collect()
+    assert "CAGZUSD" in {r.symbol for r in fits}
