@@ -17,12 +17,17 @@ NODE_COLUMNS = ["tree", "node", "feature", "threshold", "left", "right", "value"
 
 @dataclass
 class Ensemble:
+    """Trees that correct a linear start: ``init`` plus ``slopes`` times the features."""
     init: float
     nodes: list[tuple] = field(default_factory=list)   # rows of NODE_COLUMNS
     n_trees: int = 0
+    slopes: np.ndarray | None = None
+
+    def start(self, X: np.ndarray) -> np.ndarray:
+        return np.full(X.shape[0], self.init) if self.slopes is None else self.init + X @ self.slopes
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        out = np.full(X.shape[0], self.init, dtype="float64")
+        out = self.start(X)
         if not self.nodes:
             return out
         arr = np.array(self.nodes, dtype="float64")
@@ -46,11 +51,8 @@ class Ensemble:
 
 
 def _bin_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
-    uniq = np.unique(col)
-    if len(uniq) <= max_bins:
-        return uniq
-    inner = np.quantile(col, np.linspace(0, 1, max_bins + 1)[1:-1])
-    return np.unique(np.append(inner, uniq[-1]))
+    """Upper ends of up to ``max_bins`` bins with about equally many values; every end is a value."""
+    return np.unique(np.quantile(col, np.arange(1, max_bins + 1) / max_bins, method="inverted_cdf"))
 
 
 def _grow(codes, edges, resid, rows, depth, max_depth, nodes, tree_id, scale):
@@ -92,12 +94,12 @@ def _grow(codes, edges, resid, rows, depth, max_depth, nodes, tree_id, scale):
 
 def fit_boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 178, learning_rate: float = 0.045,
                       max_depth: int = 3, subsample: float = 0.85, seed: int = 42,
-                      validation_fraction: float = 0.1, patience: int = 10, tol: float = 1e-4,
-                      max_bins: int = 255) -> Ensemble:
+                      validation_fraction: float = 0.1, patience: int = 10, max_bins: int = 255) -> Ensemble:
     """Least-squares boosting with row subsampling and early stopping on a holdout.
 
-    Rounds stop once the holdout loss has not improved by ``tol`` for
-    ``patience`` rounds; ``patience=0`` disables the holdout.
+    The trees start from a linear fit, because trees alone cannot leave the
+    range of the training values. Rounds stop once the holdout loss has not
+    fallen for ``patience`` rounds; ``patience=0`` disables the holdout.
     """
     rng = np.random.default_rng(seed)
     n = len(y)
@@ -112,9 +114,10 @@ def fit_boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 178, learning
     edges = [_bin_edges(Xt[:, f], max_bins) for f in range(X.shape[1])]
     codes = np.column_stack([np.clip(np.searchsorted(edges[f], Xt[:, f], side="left"), 0, max(len(edges[f]) - 1, 0))
                              for f in range(X.shape[1])]).astype(np.int64)
-    model = Ensemble(init=float(yt.mean()) if len(yt) else 0.0)
-    pred = np.full(len(yt), model.init)
-    pred_val = np.full(len(val), model.init)
+    centre = Xt.mean(axis=0)
+    slopes = np.linalg.lstsq(Xt - centre, yt - yt.mean(), rcond=1e-6)[0]
+    model = Ensemble(init=float(yt.mean() - centre @ slopes), slopes=slopes)
+    pred, pred_val = model.start(Xt), model.start(X[val])
     best_loss, stale = np.inf, 0
     n_sub = max(1, int(subsample * len(yt)))
     for t in range(n_trees):
@@ -129,7 +132,7 @@ def fit_boosted_trees(X: np.ndarray, y: np.ndarray, n_trees: int = 178, learning
         if len(val):
             pred_val += tree.predict(X[val])
             loss = float(np.mean((y[val] - pred_val) ** 2))
-            if loss < best_loss - tol:
+            if loss < best_loss:
                 best_loss, stale = loss, 0
             else:
                 stale += 1

@@ -121,9 +121,11 @@ def fit_symbol(X: np.ndarray, y: np.ndarray, params: dict) -> tuple[np.ndarray,
 
 def model_rows(symbol: str, mean: np.ndarray, scale: np.ndarray, model: Ensemble) -> pd.DataFrame:
     """A fitted model as rows: scaler rows (part='scaler', node = feature index,
-    threshold = mean, value = scale), one 'init' row and the tree nodes."""
+    threshold = mean, value = scale), one 'init' row, a 'slope' row per feature
+    and the tree nodes."""
     rows = [(symbol, "scaler", -1, i, i, float(mean[i]), -1, -1, float(scale[i]), 0.0) for i in range(len(mean))]
     rows.append((symbol, "init", -1, 0, -1, 0.0, -1, -1, float(model.init), 0.0))
+    rows += [(symbol, "slope", -1, i, i, 0.0, -1, -1, float(slope), 0.0) for i, slope in enumerate(model.slopes)]
     rows += [(symbol, "tree", int(t), int(nd), int(f), float(th), int(le), int(ri), float(v), float(g))
              for t, nd, f, th, le, ri, v, g in model.nodes]
     return pd.DataFrame(rows, columns=[f.name for f in MODEL_SCHEMA.fields])
@@ -132,10 +134,11 @@ def model_rows(symbol: str, mean: np.ndarray, scale: np.ndarray, model: Ensemble
 def load_model(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, Ensemble]:
     sc = rows[rows["part"] == "scaler"].sort_values("node")
     init = float(rows.loc[rows["part"] == "init", "value"].iloc[0])
+    slopes = rows[rows["part"] == "slope"].sort_values("node")["value"].to_numpy(dtype="float64")
     trees = rows[rows["part"] == "tree"]
     nodes = list(trees[["tree", "node", "feature", "threshold", "left", "right", "value", "gain"]]
                  .itertuples(index=False, name=None))
-    return sc["threshold"].to_numpy(dtype="float64"), sc["value"].to_numpy(dtype="float64"), Ensemble(init, nodes)
+    return sc["threshold"].to_numpy(dtype="float64"), sc["value"].to_numpy(dtype="float64"), Ensemble(init, nodes, slopes=slopes)
 
 
 def _fit_group(params: dict, min_rows: int):
@@ -221,49 +224,35 @@ def feature_importance(models: DataFrame) -> DataFrame:
 CV_SCHEMA = "symbol string, trial int, fold int, train_rows bigint, valid_rows bigint, rmse double"
 
 
-def expanding_folds(train: DataFrame, n_splits: int) -> DataFrame:
-    """Assign each training row to the folds it takes part in (role 'fit' or 'valid').
+def expanding_folds(n: int, n_splits: int) -> list[tuple[int, int]]:
+    """For each fold, how many of ``n`` ordered rows it fits on and where its validation rows end.
 
     ``size = n // (n_splits+1)``; fold i fits on the first ``n-(n_splits-i)*size``
-    rows and validates on the next ``size``.  Rows are replicated per fold so
-    that every fold is an independent group.
+    rows and validates on the next ``size``. Too few rows give no folds.
     """
-    w = Window.partitionBy("symbol").orderBy("bar_ts")
-    r = (train.withColumn("_r", F.row_number().over(w))
-         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
-         .withColumn("_size", F.floor(F.col("_n") / (n_splits + 1))))
-    r = r.filter(F.col("_size") >= 1)
-    folds = r.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
-    end_fit = F.col("_n") - (F.lit(n_splits) - F.col("fold")) * F.col("_size")
-    role = (F.when(F.col("_r") <= end_fit, "fit")
-            .when(F.col("_r") <= end_fit + F.col("_size"), "valid"))
-    return folds.withColumn("role", role).filter(F.col("role").isNotNull()).drop("_n", "_size")
-
-
-def _cv_group(param_table: dict[int, dict]):
+    size = n // (n_splits + 1)
+    return [(n - (n_splits - i) * size, n - (n_splits - i - 1) * size) for i in range(n_splits)] if size else []
+
+
+def _cv_group(trials: dict[int, dict], n_splits: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_r")
-        trial = int(pdf["trial"].iloc[0])
-        fit = pdf[pdf["role"] == "fit"]
-        val = pdf[pdf["role"] == "valid"]
-        mean, scale, model = fit_symbol(fit[FEATURES].to_numpy(dtype="float64"),
-                                        fit["target"].to_numpy(dtype="float64"), param_table[trial])
-        pred = model.predict((val[FEATURES].to_numpy(dtype="float64") - mean) / scale)
-        rmse = float(np.sqrt(np.mean((val["target"].to_numpy(dtype="float64") - pred) ** 2))) if len(val) else None
-        return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "trial": [trial],
-                             "fold": [int(pdf["fold"].iloc[0])], "train_rows": [len(fit)],
-                             "valid_rows": [len(val)], "rmse": [rmse]})
+        pdf = pdf.sort_values("bar_ts")
+        X, y = pdf[FEATURES].to_numpy(dtype="float64"), pdf["target"].to_numpy(dtype="float64")
+        out = []
+        for trial, params in sorted(trials.items()):
+            for fold, (fit, end) in enumerate(expanding_folds(len(y), n_splits)):
+                mean, scale, model = fit_symbol(X[:fit], y[:fit], params)
+                error = y[fit:end] - model.predict((X[fit:end] - mean) / scale)
+                out.append((pdf["symbol"].iloc[0], trial, fold, fit, end - fit, float(np.sqrt(np.mean(error ** 2)))))
+        return pd.DataFrame(out, columns=["symbol", "trial", "fold", "train_rows", "valid_rows", "rmse"])
     return run
 
 
 def cross_validate(rows: DataFrame, n_splits: int = 10, trials: dict[int, dict] | None = None) -> DataFrame:
-    """Expanding-window CV on each symbol's training split; one group per (symbol, trial, fold)."""
+    """Expanding-window CV on each symbol's training split; a symbol's rows are sent once for all trials and folds."""
     trials = trials or {0: dict(DEFAULT_PARAMS)}
     train = rows.filter(F.col("split") == "train").select("symbol", "bar_ts", *FEATURES, "target")
-    folds = expanding_folds(train, n_splits)
-    trial_ids = F.array(*[F.lit(t) for t in sorted(trials)])
-    folds = folds.withColumn("trial", F.explode(trial_ids))
-    return folds.groupBy("symbol", "trial", "fold").applyInPandas(_cv_group(trials), CV_SCHEMA)
+    return train.groupBy("symbol").applyInPandas(_cv_group(trials, n_splits), CV_SCHEMA)
 
 
 def draw_trials(n_trials: int = 10, seed: int = 42) -> dict[int, dict]:

@@ -110,15 +110,11 @@ def test_planted_lead_and_causality(spark):
     assert g[("total_volume", "volatility_pct")].min_p < 1e-6
 
 
-def test_expanding_folds(spark):
-    start = dt.datetime(2024, 1, 1)
-    rows = [("S", start + dt.timedelta(minutes=i), *([1.0] * 5), float(i)) for i in range(110)]
-    df = spark.createDataFrame(rows, "symbol string, bar_ts timestamp, bb_upper double, min_price double, "
-                                     "max_price double, ema_50 double, open_price double, target double")
-    folds = FC.expanding_folds(df, 10).groupBy("fold", "role").count().toPandas()
-    fit = folds[folds.role == "fit"].set_index("fold")["count"].to_dict()
-    val = folds[folds.role == "valid"].set_index("fold")["count"].to_dict()
-    assert fit == {i: 10 * (i + 1) for i in range(10)} and set(val.values()) == {10}
+def test_expanding_folds():
+    folds = FC.expanding_folds(110, 10)
+    assert {i: fit for i, (fit, _) in enumerate(folds)} == {i: 10 * (i + 1) for i in range(10)}
+    assert {end - fit for fit, end in folds} == {10}
+    assert FC.expanding_folds(10, 10) == []
 
 
 def test_garch_fit_is_a_maximum():
@@ -138,6 +134,13 @@ def test_garch_fit_is_a_maximum():
     assert 0.8 < fit["alpha"] + fit["beta"] < 1
 
 
+def test_garch_fit_of_flat_and_wild_series():
+    rng = np.random.default_rng(1)
+    for r in (np.zeros(300), np.full(300, 0.01), np.where(np.arange(300) == 150, 5.0, 1e-9), rng.standard_cauchy(400)):
+        fit = V.fit_garch(r)
+        assert fit["alpha"] >= 0 and fit["beta"] >= 0 and fit["alpha"] + fit["beta"] < 1
+
+
 def test_forecaster_round_trip(spark, scratch_dir):
     rng = np.random.default_rng(3)
     start = dt.datetime(2024, 1, 1)
