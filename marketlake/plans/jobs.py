@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.epoch import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from marketlake.operators import bars as B
 from marketlake.sources import trades as TR
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_table, table_state
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -203,9 +203,10 @@ def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full daily technical feature table."""
+    """Store the full daily technical feature table (new version)."""
     from marketlake.operators.trend import daily_indicators as run
-    return run(daily_series(spark, data_dir))
+    from marketlake.sources.store import store_table
+    return store_table(run(daily_series(spark, data_dir)), "daily_indicators")
 
 
 # ---------------------------------------------------------------- seasonality
@@ -335,9 +336,10 @@ def parse_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trade_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest live trade per symbol with the first price seen."""
+    """Store the latest live trade per symbol, with the first price seen, in place of the record before."""
     from marketlake.operators.live import latest_trade_per_symbol as run
-    return run(feed_trades(spark, data_dir))
+    from marketlake.sources.store import store_table
+    return store_table(run(feed_trades(spark, data_dir)), "latest_trades")
 
 
 def trigger_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,25 +419,36 @@ def forecast_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_metrics(label(indicator_rows(spark, data_dir)))
 
 
-def trained_models(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+def _models_name(spark: SparkSession, data_dir: str) -> str:
+    """Stored name of the forecasters that belong to the trades of ``data_dir`` as they are now."""
+    return f"forecaster_models_{table_state(spark, data_dir, 'trade_ticks')}"
+
+
+def train_and_save_models(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """Fit, store and reload the per-symbol forecasters (model and scaler rows)."""
     from marketlake.operators.forecast import train_models
     from marketlake.sources.store import store_table
-    rows = rows if rows is not None else labelled_rows(spark, data_dir)
-    return store_table(train_models(rows), "forecaster_models")
+    return store_table(train_models(rows), _models_name(spark, data_dir))
+
+
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasters last saved for these trades; they are trained first if there are none."""
+    from marketlake.sources.store import open_table
+    models = open_table(spark, _models_name(spark, data_dir))
+    return train_and_save_models(spark, data_dir, labelled_rows(spark, data_dir)) if models is None else models
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol forecaster scores on both splits beside the last-close baseline."""
     from marketlake.operators.forecast import forecaster_scores
     rows = labelled_rows(spark, data_dir)
-    return forecaster_scores(rows, trained_models(spark, data_dir, rows))
+    return forecaster_scores(rows, train_and_save_models(spark, data_dir, rows))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of each symbol's forecaster, ranked."""
     from marketlake.operators.forecast import feature_importance as run
-    return run(trained_models(spark, data_dir))
+    return run(saved_models(spark, data_dir))
 
 
 def forecaster_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,7 +472,7 @@ def predict_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score forecast requests with the symbol's stored model; stamp one hour after the request time."""
     from marketlake.functions.timefmt import HUMAN_FORMAT, parse_human_time
     from marketlake.operators.forecast import predict
-    models = trained_models(spark, data_dir)
+    models = saved_models(spark, data_dir)
     req = forecast_requests(spark, data_dir)
     scored = predict(req, models, ["request_id", "symbol", "human_time"])
     stamp = parse_human_time(F.col("human_time")) + F.expr("INTERVAL 1 HOUR")

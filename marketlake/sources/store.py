@@ -1,11 +1,13 @@
-"""Stored tables: versioned Parquet folders exposed as temporary views."""
+"""Stored tables: versioned Parquet folders that later sessions open by name."""
 
 from __future__ import annotations
 
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import checkpoint_root
 
@@ -23,17 +25,33 @@ def store_table(df: DataFrame, name: str, root: str | None = None,
     """Write ``df`` as a new version of table ``name`` and point the views at it.
 
     Each write goes to its own version folder, so a reader of the previous
-    version is never disturbed and a retried write never mixes files; the
-    views ``name`` and ``views`` switch to the new version.
+    version is never disturbed and a retried write never mixes files. A row in
+    the table's ``versions`` folder, written last, makes the version current
+    for ``open_table`` in any session; the views ``name`` and ``views`` switch
+    to it in this one.
     """
     spark = df.sparkSession
     base = (root or warehouse_root(spark)).rstrip("/")
-    path = f"{base}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base}/{name}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{base}/{name}/versions")
     stored = spark.read.parquet(path)
     for view in (name, *views):
         stored.createOrReplaceTempView(view)
     return stored
+
+
+def open_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """The current version of table ``name``, or None if none has been stored."""
+    base = (root or warehouse_root(spark)).rstrip("/")
+    try:
+        versions = spark.read.schema("version string").parquet(f"{base}/{name}/versions")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return spark.read.parquet(f"{base}/{name}/{versions.agg(F.max('version')).first()[0]}")

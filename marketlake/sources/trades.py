@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.epoch import epoch_to_micros
+from marketlake.session import materialize
 
 # Column layout of an exchange trade CSV (no header), in file order.
 TRADE_CSV_SCHEMA = T.StructType([
@@ -36,15 +37,21 @@ def file_month(name: Column) -> Column:
     return F.regexp_extract(name, r"-trades-(\d{4}-\d{2})", 1)
 
 
+# A table of file ranks up to this many rows (under 100 MB) is copied to all tasks.
+COPIED_FILES = 1_000_000
+
+
 def file_ranks(trades: DataFrame) -> DataFrame:
     """``(source_file, _file_rank)``: a BIGINT that orders the file names.
 
     The distinct file names are range-sorted across tasks and numbered with
-    ``monotonically_increasing_id``, which grows with the sort order; the
-    table has one row per file, so joining it back is a map-side join.
+    ``monotonically_increasing_id``, which grows with the sort order. The
+    table is stored once, so both joins see the same ranks, and its known size
+    decides whether it is copied to the trades, which then stay where they are.
     """
-    return (trades.select("source_file").distinct().orderBy("source_file")
-            .withColumn("_file_rank", F.monotonically_increasing_id()))
+    ranks = materialize(trades.select("source_file").distinct().orderBy("source_file")
+                        .withColumn("_file_rank", F.monotonically_increasing_id()), "file-ranks")
+    return F.broadcast(ranks) if ranks.count() <= COPIED_FILES else ranks
 
 
 def first_copy(trades: DataFrame, columns: list[str]) -> DataFrame:
