@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import document_key, document_text
+from marketlake.llm.tables import document_key, document_text, texts_for_python
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def sentence_runs(docs: DataFrame, run_sentences: int = RUN_SENTENCES) -> DataFr
                  pa.array(np.concatenate([np.zeros(0, np.int32), *positions])),
                  pa.array(np.array(runs, np.uint64).view(np.int64))], names=["doc_id", "doc_key", "position", "run"])
 
-    return _keyed(docs).mapInArrow(hash_runs, "doc_id long, doc_key long, position int, run long")
+    return texts_for_python(_keyed(docs), "*").mapInArrow(hash_runs, "doc_id long, doc_key long, position int, run long")
 
 
 def repeated_runs(runs: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
                                               pa.array(before, pa.int32()), pa.array(removed, pa.int32())],
                                              names=["doc_id", "text", "n_sentences", "n_removed"])
 
-    return _keyed(docs).join(materialize(starts, "repeated-runs"), "doc_key", "left").select(
-        "doc_id", "text", "starts").mapInArrow(rewrite, "doc_id long, text string, n_sentences int, n_removed int")
+    marked = _keyed(docs).join(materialize(starts, "repeated-runs"), "doc_key", "left")
+    return texts_for_python(marked, "doc_id", "text", "starts").mapInArrow(rewrite, "doc_id long, text string, n_sentences int, n_removed int")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import copied_if_small, document_key, document_text, without_documents
+from marketlake.llm.tables import (
+    copied_if_small, document_key, document_text, texts_for_python, without_documents,
+)
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
 ORDER, CHARACTER_BITS = 4, 16
 # Share of trusted documents of a language that pass, measured on one trusted text in five that is not trained on.
 KEPT_SHARE, HELD_OUT = 0.99, 5
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 
 def character_runs(text: str) -> Iterator[np.ndarray]:
@@ -58,7 +60,7 @@ def count_runs(docs: DataFrame) -> DataFrame:
                         size = 0
         yield from counted()
 
-    return docs.select("text", "trained").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return texts_for_python(docs, "text", "trained").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -111,7 +113,7 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
                 lists = [pa.ListArray.from_arrays(ends, np.concatenate(column)) for column in zip(*found)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), *lists], names=["doc_key", "runs", "counts"])
 
-    runs = docs.select("doc_key", "text").mapInArrow(runs_of, "doc_key long, runs array<long>, counts array<long>")
+    runs = texts_for_python(docs, "doc_key", "text").mapInArrow(runs_of, "doc_key long, runs array<long>, counts array<long>")
     rows = runs.select("doc_key", F.explode(F.arrays_zip("runs", "counts")).alias("x")).select(
         "doc_key", F.col("x.runs").alias("run"), F.col("x.counts").alias("n"))
     return rows.join(copied_if_small(model), "run").groupBy("doc_key").agg(

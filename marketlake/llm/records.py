@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import texts_for_python
 from marketlake.session import materialize, scratch_path
 from marketlake.sources.tables import read_table
 
@@ -193,7 +194,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "records": [len(offsets)],
                                           "tokens": [tokens]})
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(
+    ordered = texts_for_python(docs, F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id", "text")
     files = materialize(ordered.mapInArrow(write, "part long, file string, records long, tokens long"), "record-files")
     # One row per file, so the running sum is short.

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.tables import document_key, document_text, without_documents, without_repeated_rows
+from marketlake.llm.tables import (
+    document_key, document_text, texts_for_python, without_documents, without_repeated_rows,
+)
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
@@ -51,8 +53,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints, pa.int64())],
                                              names=["doc_id", "doc_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), document_key(), document_text().cast("binary")).mapInArrow(
-        hash_texts, "doc_id long, doc_key long, fingerprint long")
+    texts = texts_for_python(docs, F.col("doc_id").cast("long"), document_key(), document_text().cast("binary"))
+    return texts.mapInArrow(hash_texts, "doc_id long, doc_key long, fingerprint long")
 
 
 def _linked(members: np.ndarray, max_bits: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Tables of a few numbers per row are copied to all tasks up to this many rows (under 100 MB).
 COPIED_ROWS = 4_000_000
+TEXTS_PER_BATCH = 1000
 
 
 def document_key() -> Column:
@@ -19,6 +20,16 @@ def document_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def texts_for_python(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``docs``, to be read by Python functions in batches of at most TEXTS_PER_BATCH rows.
+
+    Batches are held by Spark and by Python at the same time, so whole texts
+    need smaller ones than numbers do. The setting is the session's.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    return docs.select(*columns)
+
+
 def copied_if_small(table: DataFrame, rows: int = COPIED_ROWS) -> DataFrame:
     """``table`` marked for copying to all tasks if it has at most ``rows`` rows; larger ones are joined by shuffling."""
     return F.broadcast(table) if table.count() <= rows else table

@@ -26,6 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import texts_for_python
 from marketlake.session import materialize, scratch_path
 from marketlake.sources.tables import read_table
 
@@ -170,8 +171,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             yield pa.RecordBatch.from_pydict({"file": [name], "records": [len(lines)]})
 
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        payload.cast("binary").alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = texts_for_python(pages, F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                            payload.cast("binary").alias("payload"), F.sha2(payload, 256).alias("digest"))
     marked = rows.join(find_revisits(pages, min_revisit_bytes), ["page_id", "digest"], "left").select(
         "page_id", "url", "payload", "digest", "refers_to")
     return materialize(marked.mapInArrow(write, "file string, records long"), "archives")
