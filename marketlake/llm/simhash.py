@@ -90,7 +90,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
         keys.append(F.struct(F.lit(choice).cast("short").alias("choice"),
                              F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("bits")))
-    blocks = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    # Fingerprints are small but each gives many keys, so they are dealt to all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct().select(
+        "fingerprint", F.explode(F.array(*keys)).alias("key"))
     groups = blocks.groupBy("key").agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
