@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["instruments", "trade_ticks", "trade_files", "load_ledger", "feed_messages",
-          "live_bars", "event_dates", "forecast_requests"]
+          "live_bars", "event_dates", "forecast_requests", "stored_bars"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
