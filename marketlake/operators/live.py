@@ -33,29 +33,32 @@ TRIGGER_COLUMNS = ["symbol", "bar_ts", "human_time", "volume_sum", "max_price",
 
 
 def _capture_scan(seconds: float):
-    """Apply the capture rule over partitions sorted by (symbol, trade order),
-    batch by batch, carrying each symbol's state across batch boundaries."""
+    """Apply the capture rule over partitions sorted by (symbol, segment, trade order),
+    batch by batch, carrying each segment's state across batch boundaries."""
     gap = int(seconds * 1_000_000)
 
     def run(batches):
-        symbol, last_flush, vol, high, opn = None, 0, 0.0, 0.0, None
+        segment, last_flush, vol, high, opn = None, 0, 0.0, 0.0, None
         for pdf in batches:
             if pdf.empty:
                 continue
-            syms = pdf["symbol"].tolist()
+            segments = list(zip(pdf["symbol"], pdf["segment"]))
             micros = pdf["trade_ts"].astype("datetime64[us]").astype("int64").tolist()
             prices = pdf["price"].astype("float64").tolist()
             vols = pdf["volume"].astype("float64").tolist()
             out_sym, out_ts, out_vol, out_max, out_open = [], [], [], [], []
-            for sy, t, p, v in zip(syms, micros, prices, vols):
-                if sy != symbol:
-                    symbol, last_flush, vol, high, opn = sy, 0, 0.0, 0.0, None
+            for key, t, p, v in zip(segments, micros, prices, vols):
+                if key != segment:
+                    segment, last_flush, vol, high, opn = key, 0, 0.0, 0.0, None
+                    if key[1]:  # this trade closed the bar of the segment before
+                        last_flush, opn = t, p
+                        continue
                 if opn is None:
                     opn = p
                 vol += v
                 high = max(high, p)
                 if t - last_flush >= gap:
-                    out_sym.append(sy)
+                    out_sym.append(key[0])
                     out_ts.append(t)
                     out_vol.append(vol)
                     out_max.append(high)
@@ -70,19 +73,41 @@ def _capture_scan(seconds: float):
     return run
 
 
+def with_segments(trades: DataFrame, seconds: float) -> DataFrame:
+    """Cut each symbol's trades where nothing was traded for ``seconds`` and number the pieces in ``segment``.
+
+    Such a gap always closes a bar, and what follows depends on the closing
+    trade alone, so segments can be scanned apart. The closing trade stands in
+    both: last in the segment that it ends, first in the one that it starts.
+    Gaps are found between stretches of ``seconds``, of which a symbol has few.
+    """
+    stretch = F.floor(F.unix_micros("trade_ts") / int(seconds * 1_000_000))
+    trades = trades.withColumn("_stretch", stretch)
+    order = Window.partitionBy("symbol").orderBy("_stretch")
+    quiet = F.unix_micros("_first.trade_ts") - F.unix_micros(F.lag("_last").over(order)) >= int(seconds * 1_000_000)
+    stretches = trades.groupBy("symbol", "_stretch").agg(
+        F.min(F.struct(*TRADE_ORDER)).alias("_first"), F.max("trade_ts").alias("_last")).withColumn(
+        "_starts", F.coalesce(quiet, F.lit(False)).cast("int")).withColumn("segment", F.sum("_starts").over(order))
+    closing = (F.col("_starts") == 1) & (F.struct(*TRADE_ORDER) == F.col("_first"))
+    places = F.when(closing, F.array(F.col("segment") - 1, F.col("segment"))).otherwise(F.array("segment"))
+    return trades.join(stretches.drop("_last"), ["symbol", "_stretch"]).withColumn("segment", F.explode(places)).drop(
+        "_stretch", "_first", "_starts")
+
+
 def trigger_bars(trades: DataFrame, seconds: float = 60.0) -> DataFrame:
     """Bars closed by the capture rule, per symbol.
 
-    The rule is sequential (each flush depends on the previous one), so each
-    symbol's trades are hash-partitioned together and sorted; the scan then
-    streams through Arrow batches keeping only the open bar as state, so no
-    task holds a symbol's trades in memory.
+    The rule is sequential (each flush depends on the previous one) up to the
+    next gap of ``seconds`` without a trade, so the segments between gaps are
+    dealt to all tasks and sorted; the scan then streams through Arrow batches
+    keeping only the open bar as state, so no task holds a symbol's trades in
+    memory. A symbol that never pauses is one segment.
     """
     parts = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    t = (trades.filter(F.col("trade_ts").isNotNull())
-         .select("symbol", "trade_ts", "msg_id", "pos", "price", "volume")
-         .repartition(parts, "symbol")
-         .sortWithinPartitions("symbol", *TRADE_ORDER))
+    t = (with_segments(trades.filter(F.col("trade_ts").isNotNull())
+                       .select("symbol", "trade_ts", "msg_id", "pos", "price", "volume"), seconds)
+         .repartition(parts, "symbol", "segment")
+         .sortWithinPartitions("symbol", "segment", *TRADE_ORDER))
     return t.mapInPandas(_capture_scan(seconds), TRIGGER_SCHEMA)
 
 

@@ -194,3 +194,23 @@ def test_qq_points_against_reference(spark, data_root):
         assert math.isclose(rows.slope.iloc[0], slope, rel_tol=1e-7, abs_tol=1e-9)
         assert math.isclose(rows.intercept.iloc[0], intercept, rel_tol=1e-7, abs_tol=1e-9)
         assert math.isclose(rows.r.iloc[0], np.corrcoef(q, x)[0, 1], rel_tol=1e-9)
+
+
+def test_capture_rule_spreads_one_symbol(spark):
+    rng = np.random.default_rng(12)
+    times = np.cumsum(rng.choice([0.0, 0.5, 7.0, 59.9, 60.0, 200.0], size=400)) + 1.7e9
+    rows = [("S", dt.datetime.fromtimestamp(t, dt.timezone.utc), i, 0, float(rng.integers(1, 99)), 1.0)
+            for i, t in enumerate(times)]
+    trades = spark.createDataFrame(rows, "symbol string, trade_ts timestamp, msg_id long, pos int, price double, "
+                                         "volume double")
+    expected, last, volume, high, opened = [], 0.0, 0.0, 0.0, None
+    for _, ts, _, _, price, size in rows:
+        t = round(ts.timestamp() * 1e6)
+        opened = price if opened is None else opened
+        volume, high = volume + size, max(high, price)
+        if t - last >= 60_000_000:
+            expected.append((t, volume, high, opened))
+            last, volume, high, opened = t, 0.0, 0.0, price
+    got = LV.trigger_bars(trades).select(F.unix_micros("bar_ts"), "volume_sum", "max_price", "open_price").collect()
+    assert sorted(tuple(r) for r in got) == expected
+    assert LV.with_segments(trades, 60.0).select("segment").distinct().count() > 50
