@@ -35,6 +35,32 @@ def full_std(col: Column, n: int, order: str = ORDER, part: tuple[str, ...] = ("
     return F.when(F.count(col).over(w) == n, F.stddev_samp(col).over(w))
 
 
+def with_long_std(df: DataFrame, col: str, windows: dict[str, int], order: str, part: tuple[str, ...]) -> DataFrame:
+    """Like ``full_std`` for several long windows, at a cost per row that does not depend on their length.
+
+    Running sums of the centred value and its square give each window as the
+    difference of two rows; a running count of changes keeps a window of equal
+    values at exactly 0.
+    """
+    w, x = series_window(order, part), F.col(col)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_centred", x - F.avg(x).over(Window.partitionBy(*part)))
+    changed = F.coalesce((x != F.lag(x).over(w)).cast("int"), F.lit(0))
+    df = df.withColumn("_changed", changed)
+    c = F.col("_centred")
+    df = df.withColumns({"_n": F.count(c).over(so_far), "_s1": F.sum(c).over(so_far), "_s2": F.sum(c * c).over(so_far),
+                         "_changes": F.sum("_changed").over(so_far)})
+
+    def within(name: str, n: int) -> Column:
+        return F.col(name) - F.lag(name, n, 0).over(w)
+
+    for name, n in windows.items():
+        squares = within("_s2", n) - within("_s1", n) ** 2 / n
+        std = F.when(within("_changes", n - 1) == 0, 0.0).otherwise(F.sqrt(F.greatest(squares, F.lit(0.0)) / (n - 1)))
+        df = df.withColumn(name, F.when(within("_n", n) == n, std))
+    return df.drop("_centred", "_changed", "_n", "_s1", "_s2", "_changes")
+
+
 def full_corr(x: Column, y: Column, n: int, order: str = ORDER) -> Column:
     """Rolling Pearson correlation; NULL unless all ``n`` rows hold both values
     or when either side has zero variance in the window."""

@@ -148,10 +148,9 @@ def minute_indicators(bars: DataFrame, num_lags: int = 5, chunk_rows: int = 50_0
     for k in range(1, num_lags + 1):
         cols[f"close_price_lag_{k}"] = F.lag("close_price", k).over(w)
     mid, up, lo = I.bollinger("close_price", 50, 2.0, order, part)
-    cols.update({"sma_50": mid, "bb_middle": mid, "bb_upper": up, "bb_lower": lo,
-                 "volatility_7h": I.full_std(F.col("close_price"), 420, order, part),
-                 "volatility_30h": I.full_std(F.col("close_price"), 1800, order, part)})
+    cols.update({"sma_50": mid, "bb_middle": mid, "bb_upper": up, "bb_lower": lo})
     df = df.select("*", *[v.alias(k) for k, v in cols.items()])
+    df = I.with_long_std(df, "close_price", {"volatility_7h": 420, "volatility_30h": 1800}, order, part)
     df = I.with_rsi(df, period=70, order=order, part=part)
     df = df.filter(~F.col("_ov")).withColumn("_first", F.col("_rn") == 1).drop("_ov", "_chunk")
     first, x = F.col("_first"), F.col("close_price")
