@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tables of a few numbers per row are copied to all tasks up to this many rows (under 100 MB).
-COPIED_ROWS = 4_000_000
+# Tables of a few numbers per row are copied to all tasks up to this many rows (about 100 MB in memory).
+COPIED_ROWS = 1_000_000
 TEXTS_PER_BATCH = 1000
 
 
