@@ -35,8 +35,8 @@ HEADER = "<BBq"
 HEADER_BYTES, FRAME_BYTES = struct.calcsize(HEADER), 16
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words whose ids a Python worker remembers, and the longest word it remembers.
-CACHED_WORDS, CACHED_LENGTH = 600_000, 40
+# A Python worker remembers the ids of up to twice so many words, and of words up to this length.
+CACHED_WORDS, CACHED_LENGTH = 500_000, 40
 WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 CRC_BLOCK = 4096
 
@@ -103,6 +103,7 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.mark = lru_cache(maxsize=10_000)(self.whole)
+        self.older: dict[str, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         # Byte-level vocabularies write bytes that have no visible character as characters from 256 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -117,7 +118,7 @@ class WordEncoder(dict):
                      text.encode().decode("latin-1").translate(self.characters))
             return self.packed([token.id for token in self.model.tokenize(piece)])
         if letters[:-1].isalpha() and not letters[-1].isspace():
-            return self.ids(text[:-1]) + self.mark(letters[-1])
+            return (self.ids(text[:-1]) if not text.startswith(" ") else self[letters[:-1]]) + self.mark(letters[-1])
         return self.whole(text)
 
     def whole(self, text: str) -> bytes:
@@ -127,13 +128,16 @@ class WordEncoder(dict):
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        head, line, tail = word.partition("\n")
-        if head and tail and not head[-1].isspace() and not tail[0].isspace():
-            found = self[head] + self.mark(line) + self.ids(tail)
-        else:
-            found = self.ids(" " + word)
+        found = self.older.get(word)
+        if found is None:
+            head, line, tail = word.partition("\n")
+            if head and tail and not head[-1].isspace() and not tail[0].isspace():
+                found = self[head] + self.mark(line) + self.ids(tail)
+            else:
+                found = self.ids(" " + word)
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= CACHED_WORDS:  # words in use move on from the older half
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
