@@ -102,7 +102,8 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
                                              names=["doc_id", "text", "n_sentences", "n_removed"])
 
     marked = _keyed(docs).join(materialize(starts, "repeated-runs"), "doc_key", "left")
-    return texts_for_python(marked, "doc_id", "text", "starts").mapInArrow(rewrite, "doc_id long, text string, n_sentences int, n_removed int")
+    return texts_for_python(marked, "doc_id", "text", "starts").mapInArrow(
+        rewrite, "doc_id long, text string, n_sentences int, n_removed int")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

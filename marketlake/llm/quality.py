@@ -60,7 +60,8 @@ def count_runs(docs: DataFrame) -> DataFrame:
                         size = 0
         yield from counted()
 
-    return texts_for_python(docs, "text", "trained").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    counted = texts_for_python(docs, "text", "trained").mapInArrow(count, "run long, n long")
+    return counted.groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -113,7 +114,8 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
                 lists = [pa.ListArray.from_arrays(ends, np.concatenate(column)) for column in zip(*found)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), *lists], names=["doc_key", "runs", "counts"])
 
-    runs = texts_for_python(docs, "doc_key", "text").mapInArrow(runs_of, "doc_key long, runs array<long>, counts array<long>")
+    runs = texts_for_python(docs, "doc_key", "text").mapInArrow(
+        runs_of, "doc_key long, runs array<long>, counts array<long>")
     rows = runs.select("doc_key", F.explode(F.arrays_zip("runs", "counts")).alias("x")).select(
         "doc_key", F.col("x.runs").alias("run"), F.col("x.counts").alias("n"))
     return rows.join(copied_if_small(model), "run").groupBy("doc_key").agg(
@@ -158,6 +160,6 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity and verdict for all documents, with labelled good documents as trusted text."""
+    """Perplexity and decision for all documents, with labelled good documents as trusted text."""
     return rate_quality(read_table(spark, data_dir, "documents"),
                         trusted_documents(read_table(spark, data_dir, "labels"))).drop("doc_key")

@@ -12,7 +12,6 @@ that records can be read in any order.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -36,8 +35,7 @@ HEADER_BYTES, FRAME_BYTES = struct.calcsize(HEADER), 16
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # A Python worker remembers the ids of up to twice so many words, and of words up to this length.
-CACHED_WORDS, CACHED_LENGTH = 500_000, 40
-WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+CACHED_WORDS, CACHED_LENGTH = 300_000, 40
 CRC_BLOCK = 4096
 
 
@@ -87,6 +85,10 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+class WideSpace(Exception):
+    """More white space follows a space, so the text has to be encoded as a whole."""
+
+
 class WordEncoder(dict):
     """Token ids, as bytes, of text between spaces; encodes each word once.
 
@@ -128,6 +130,8 @@ class WordEncoder(dict):
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise WideSpace
         found = self.older.get(word)
         if found is None:
             head, line, tail = word.partition("\n")
@@ -143,10 +147,11 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        if WIDE_SPACE.search(text):  # runs of white space stay whole
-            return self.whole(text)
         first, *words = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, words))
+        try:
+            return self.ids(first) + b"".join(map(self.__getitem__, words))
+        except WideSpace:
+            return self.whole(text)
 
 
 @lru_cache(maxsize=1)
@@ -214,8 +219,8 @@ def record_index(files: DataFrame) -> DataFrame:
                 system, path = fs.FileSystem.from_uri(f"{name}.index")
                 with system.open_input_file(path) as source:
                     offsets = np.frombuffer(source.read(), "<u8").astype(np.int64)
-                yield pd.DataFrame({"file": name, "ahead": ahead, "number": np.arange(len(offsets) - 1), "offset": offsets[:-1],
-                                    "bytes": np.diff(offsets)})
+                yield pd.DataFrame({"file": name, "ahead": ahead, "number": np.arange(len(offsets) - 1),
+                                    "offset": offsets[:-1], "bytes": np.diff(offsets)})
 
     spread = files.select("file", "ahead").repartition(max(1, files.count()))
     return spread.mapInPandas(read, "file string, ahead long, number long, offset long, bytes long")

@@ -23,8 +23,8 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 MIN_ASSIGNED = 6
-# Characters that the models know, the weight of their overall frequency, and how much likelier a string must be under the random model: ordinary
-# strings are taken to be a thousand times as common.
+# Characters that the models know, the weight of their overall frequency, and how much likelier a string must be under
+# the random model: ordinary strings are taken to be a thousand times as common.
 ALPHABET_SIZE, PRIOR = 67, 10
 MIN_LOG_RATIO = log(1000)
 

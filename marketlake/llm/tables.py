@@ -42,7 +42,7 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def without_repeated_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` with one row for each document that ``keys`` (``doc_key``, one row per row of ``docs``) names twice or more."""
+    """``docs`` with a single row for each document whose ``doc_key`` stands in ``keys`` more than once."""
     repeated = keys.groupBy("doc_key").count().where("count > 1")
     if not repeated.take(1):
         return docs

@@ -1,4 +1,4 @@
-"""The character model against a plain evaluation, and verdicts on held-out texts."""
+"""The character model against a plain evaluation, and decisions on held-out texts."""
 
 import math
 import random
@@ -63,7 +63,7 @@ def documents(rng, count, start=0):
 
 
 @pytest.mark.parametrize("copied_rows", [tables.COPIED_ROWS, 0])
-def test_held_out_verdicts(spark, monkeypatch, copied_rows):
+def test_held_out_decisions(spark, monkeypatch, copied_rows):
     monkeypatch.setattr(quality, "copied_if_small", lambda table: tables.copied_if_small(table, copied_rows))
     rows = documents(random.Random(9), 1200) + [(5000, None, "x", 0), (5001, "", "x", 0), (5002, "new", "y", 0)]
     rows += [rows[11], (None, rows[11][1], "x", 0), (5003, "q" * 2_500_000, "x", 0)]
