@@ -138,7 +138,8 @@ def load_model(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, Ensemble]:
     trees = rows[rows["part"] == "tree"]
     nodes = list(trees[["tree", "node", "feature", "threshold", "left", "right", "value", "gain"]]
                  .itertuples(index=False, name=None))
-    return sc["threshold"].to_numpy(dtype="float64"), sc["value"].to_numpy(dtype="float64"), Ensemble(init, nodes, slopes=slopes)
+    mean, scale = sc["threshold"].to_numpy(dtype="float64"), sc["value"].to_numpy(dtype="float64")
+    return mean, scale, Ensemble(init, nodes, slopes=slopes)
 
 
 def _fit_group(params: dict, min_rows: int):
