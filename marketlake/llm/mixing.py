@@ -14,7 +14,7 @@ MAX_EPOCHS = 3
 WEIGHT_CYCLE = (1, 2, 3)
 SEED = 42
 # Documents per stretch of a source's shuffled order; a stretch is summed up in one task.
-STRETCH_DOCS = 50_000
+STRETCH_DOCS = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, total: float | None = None,
