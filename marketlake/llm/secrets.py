@@ -27,6 +27,31 @@ MIN_ASSIGNED = 6
 # the random model: ordinary strings are taken to be a thousand times as common.
 ALPHABET_SIZE, PRIOR = 67, 10
 MIN_LOG_RATIO = log(1000)
+# Random strings that the random model learns from: any character of long strings, equally often.
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+RANDOM_STRINGS, RANDOM_LENGTH, SEED = 20_000, 32, 17
+# Words teach what is ordinary if they are shorter than the strings that are judged and stand in several documents,
+# which random ones do not. The words below are known from the start, for tables with few texts.
+WORD_LENGTHS, WORD_DOCUMENTS = (3, 15), 3
+KNOWN_WORDS = """
+    about after again against all also always and another answer any are around because been before being between book
+    both business but call came can change children city come company consider could country course day development
+    different does down during each early education end enough even every example experience face family few find first
+    following for form found from general get give going good government great group hand has have head help here high
+    him history home house however important increase information interest into its just keep kind know large last later
+    learn leave life light line little local long look made make many may mean might money more morning most mother
+    much must name national nature need never new next night nothing now number off often old only open order other our
+    out over own part people perhaps person place point possible power present problem program public question quite
+    rather reason result right room said same school second see service several should since small social some something
+    state still story such system take tell than that the their them then there these they thing think this those
+    thought three through time today together under until use very want water way week well were what when where which
+    while white who why will with without woman word work world would write year young your
+    addUser base_path buildIndex client_id closeFile config/default countRows createTable data_dir dateFormat en-us
+    file_name findAll first_name getName getValue group_by hasNext http/html image_url index/main isEmpty item_list
+    last-modified lib/python loadData log_level max_size maxLength min_value node_modules onClick parseText read-only
+    readLine row_count runTest send_mail set_option setUser sort_key src/main startTime test_case toString update_time
+    user_id userName usr/local var/log x-axis
+""".split()
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -91,6 +116,23 @@ def train_markov(samples: DataFrame) -> DataFrame:
     return counts.select("pair", F.log(chance("secret") / chance("ordinary")).alias("log_ratio"))
 
 
+def reference_strings(docs: DataFrame) -> DataFrame:
+    """Labelled strings to train on (``value``, ``is_secret``): seeded random ones and ordinary words.
+
+    None of them is a string that the models are asked about, so that secrets
+    in ``docs`` do not pass for ordinary however many there are.
+    """
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(RANDOM_LENGTH)), lambda place: F.substring(
+        F.lit(ALPHABET), (F.pmod(F.xxhash64(F.lit(SEED), "id", place), F.lit(len(ALPHABET))) + 1).cast("int"), F.lit(1)))
+    random = docs.sparkSession.range(RANDOM_STRINGS).select(F.array_join(drawn, "").alias("value"))
+    words = F.array_distinct(F.split(document_text(), "[^A-Za-z0-9+/_=-]+"))
+    common = docs.select(F.explode(words).alias("value")).where(F.length("value").between(*WORD_LENGTHS)).groupBy(
+        "value").count().where(F.col("count") >= WORD_DOCUMENTS).select("value")
+    known = docs.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, KNOWN_WORDS))).alias("value"))
+    return random.withColumn("is_secret", F.lit(True)).unionByName(
+        common.unionByName(known).withColumn("is_secret", F.lit(False)))
+
+
 def score_strings(strings: DataFrame, model: DataFrame) -> DataFrame:
     """``value`` and ``log_ratio`` of every distinct string; pairs that the model has never seen say nothing."""
     return _pairs(strings.select("value").distinct()).join(model, "pair", "left").groupBy("value").agg(
@@ -102,9 +144,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
 
     Strings of 16 characters or more that no fixed pattern touches are scored
     by the Markov models and kept as ``random`` if they look random and are
-    not numbers. Without labelled ``samples``, the models learn from the
-    documents: values that the patterns found are random, the other long
-    strings are ordinary.
+    not numbers. Without labelled ``samples``, the models learn from
+    ``reference_strings``.
     """
     spans = materialize(pattern_spans(docs), "pattern-spans")
     loose = F.col("kind") == KINDS.index("random")
@@ -114,7 +155,7 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     touched = (F.coalesce(reached, F.lit(0)) > F.col("start")) | (F.coalesce(following, F.col("end")) < F.col("end"))
     spans = materialize(spans.withColumn("touched", touched).where(~loose | ~F.col("touched")).drop("touched"), "spans")
     if samples is None:
-        samples = spans.select("value", (~loose).alias("is_secret"))
+        samples = reference_strings(docs)
     model = materialize(train_markov(samples), "markov-model")
     strings = spans.where(loose & F.col("value").rlike("[A-Za-z]"))
     random = score_strings(strings, model).where(F.col("log_ratio") > MIN_LOG_RATIO)

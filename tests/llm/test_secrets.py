@@ -69,5 +69,15 @@ def test_random_string_without_a_pattern_is_added(spark):
     assert sum(r.n_random for r in got.values()) <= 30
 
 
+def test_many_hidden_strings_do_not_pass_for_ordinary(spark):
+    rng = random.Random(12)
+    hidden = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(600)]
+    names = [name for name in strings(rng, 0, 600) if len(name) >= 16]
+    rows = [(i, f"the user may see {value} here") for i, value in enumerate(hidden + names)]
+    got = {r.doc_id: r.n_random for r in secret_report(spark.createDataFrame([(*r, "", 0) for r in rows], SCHEMA)).collect()}
+    assert sum(got[i] for i in range(600)) >= 0.98 * 600
+    assert sum(got[i] for i in range(600, len(rows))) <= 0.01 * len(names)
+
+
 def test_empty_table(spark):
     assert secret_report(spark.createDataFrame([], SCHEMA)).count() == 0
