@@ -17,9 +17,12 @@ from marketlake.sources.tables import read_table
 
 # A sentence runs to its closing marks or line break and the white space behind; together they are the whole text.
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-RUN_SENTENCES = 3
-# Repeated passages with fewer words than this stay: short phrases recur by chance.
-MIN_WORDS = 20
+RUN_SENTENCES = 2
+# Sentences of more characters are cut behind commas and the like, and parts that are still longer behind every word
+# whose hash is a multiple of CUT_WORDS: the same words are cut alike wherever they stand.
+LONG_SENTENCE, CUT_WORDS = 150, 8
+CLAUSE = re.compile(r"[^,;:]+[,;:]*\s*|[,;:]+\s*")
+WORD = re.compile(r"\s*\S+\s*|\s+")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -27,17 +30,40 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        document_text().alias("text"))
 
 
+def _cut_by_words(clause: str) -> Iterator[str]:
+    start = 0
+    for word in WORD.finditer(clause):
+        if xxhash.xxh32_intdigest(word[0].strip()) % CUT_WORDS == 0:
+            yield clause[start:word.end()]
+            start = word.end()
+    if start < len(clause):
+        yield clause[start:]
+
+
+def split_sentences(text: str) -> list[str]:
+    """The sentences of ``text``, long ones in several parts; together they are the whole text."""
+    parts = []
+    for sentence in SENTENCE.findall(text):
+        if len(sentence) <= LONG_SENTENCE:
+            parts.append(sentence)
+            continue
+        for clause in CLAUSE.findall(sentence):
+            parts.extend([clause] if len(clause) <= LONG_SENTENCE else _cut_by_words(clause))
+    return parts
+
+
 def sentence_runs(docs: DataFrame, run_sentences: int = RUN_SENTENCES) -> DataFrame:
     """Hash of every run of consecutive sentences: ``doc_id``, ``doc_key``, ``position``, ``run``.
 
-    White space around sentences does not count.
+    White space around sentences does not count. A text with fewer sentences
+    than a run is a run of its own.
     """
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, runs, positions = [], [], []
             for text in batch.column(2):
-                sentences = [sentence.strip() for sentence in SENTENCE.findall(text.as_py())]
-                count = max(0, len(sentences) - run_sentences + 1)
+                sentences = [sentence.strip() for sentence in split_sentences(text.as_py())]
+                count = max(min(len(sentences), 1), len(sentences) - run_sentences + 1)
                 runs += [xxhash.xxh64_intdigest("\n".join(sentences[i:i + run_sentences])) for i in range(count)]
                 counts.append(count)
                 positions.append(np.arange(count, dtype=np.int32))
@@ -60,30 +86,26 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
         "doc_key", "position")
 
 
-def without_sentences(text: str, starts: np.ndarray, run_sentences: int, min_words: int) -> tuple[str, int, int]:
+def without_sentences(text: str, starts: np.ndarray, run_sentences: int) -> tuple[str, int, int]:
     """``text`` without the sentences of the runs at ``starts``; how many sentences it had and lost."""
-    sentences = SENTENCE.findall(text)
-    covered = np.zeros(len(sentences) + 1, bool)
+    sentences = split_sentences(text)
+    covered = np.zeros(len(sentences) + run_sentences, bool)
     for offset in range(run_sentences):
         covered[starts + offset] = True
-    edges = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0))
-    for start, end in zip(edges[::2], edges[1::2]):
-        if sum(len(sentence.split()) for sentence in sentences[start:end]) < min_words:
-            covered[start:end] = False
+    covered = covered[:len(sentences)]
     kept = "".join(sentence for sentence, gone in zip(sentences, covered) if not gone)
     return kept, len(sentences), int(covered.sum())
 
 
-def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
-                           min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES) -> DataFrame:
     """Documents without the passages that already stand in an earlier place.
 
     Returns ``doc_id``, ``text``, ``n_sentences`` and ``n_removed``. A sentence
     goes if it lies in a run of ``run_sentences`` sentences that occurs in a
-    document with a smaller ``doc_id``, or earlier in its own, and if the whole
-    stretch of such sentences has at least ``min_words`` words. A text may end
-    up empty; null texts become empty. Rows that repeat id and text count as
-    one document and get equal results; a null id counts as the smallest.
+    document with a smaller ``doc_id``, or earlier in its own. Parts of long
+    sentences count as sentences. A text may end up empty; null texts become
+    empty. Rows that repeat id and text count as one document and get equal
+    results; a null id counts as the smallest.
     """
     runs = materialize(sentence_runs(docs, run_sentences), "sentence-runs")
     starts = repeated_runs(runs).groupBy("doc_key").agg(F.collect_set("position").alias("starts"))
@@ -93,7 +115,7 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
             texts, before, removed = [], [], []
             for text, starts in zip(batch.column(1), batch.column(2)):
                 found = np.array(starts.as_py() or [], np.int64)
-                kept, count, gone = without_sentences(text.as_py(), found, run_sentences, min_words)
+                kept, count, gone = without_sentences(text.as_py(), found, run_sentences)
                 texts.append(kept)
                 before.append(count)
                 removed.append(gone)
@@ -107,5 +129,5 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES,
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without passages that repeat earlier ones: three sentences or more, twenty words or more."""
+    """All documents without passages of two sentences or more that repeat earlier ones."""
     return drop_repeated_passages(read_table(spark, data_dir, "documents"))

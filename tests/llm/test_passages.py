@@ -2,29 +2,21 @@
 
 import random
 
-from marketlake.llm.passages import SENTENCE, drop_repeated_passages
+from marketlake.llm.passages import drop_repeated_passages, split_sentences
 
 SCHEMA = "doc_id long, text string, run string, position int"
 
 
-def plain(rows, run=3, min_words=20):
+def plain(rows, run=2):
     seen, out = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
-        sentences = SENTENCE.findall(text or "")
+        sentences = split_sentences(text or "")
         bare, gone = [s.strip() for s in sentences], [False] * len(sentences)
-        for i in range(len(bare) - run + 1):
+        for i in range(max(len(bare) - run + 1, min(len(bare), 1))):
             key = tuple(bare[i:i + run])
             if key in seen:
-                gone[i:i + run] = [True] * run
+                gone[i:i + run] = [True] * len(gone[i:i + run])
             seen.add(key)
-        i = 0
-        while i < len(gone):
-            j = i
-            while j < len(gone) and gone[j]:
-                j += 1
-            if j > i and len("".join(sentences[i:j]).split()) < min_words:
-                gone[i:j] = [False] * (j - i)
-            i = max(j, i + 1)
         out[doc_id] = ("".join(s for s, g in zip(sentences, gone) if not g), len(gone), sum(gone))
     return out
 
@@ -49,8 +41,26 @@ def test_matches_plain_search(spark):
 
 
 def test_sentences_make_up_the_text():
-    for text in ("a.b c!? d\n\n e", "\n\n..x", " lead.   tail", "no marks", "\r\n.\r\n"):
-        assert "".join(SENTENCE.findall(text)) == text
+    for text in ("a.b c!? d\n\n e", "\n\n..x", " lead.   tail", "no marks", "\r\n.\r\n", " one, two;three " * 90, "many words " * 90,
+                 ",,  " * 90, "q" * 900):
+        assert "".join(split_sentences(text)) == text
+
+
+def test_short_texts_and_long_sentences_are_compared(spark):
+    rng = random.Random(3)
+
+    def words(count):
+        return " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(count))
+
+    passage, own = words(200), [words(30) for _ in range(4)]
+    rows = [(1, "One short text."), (2, "One short text."), (3, "Yes. No."), (4, "Yes. No. More."),
+            (5, f"{own[0]} {passage} {own[1]}"), (6, f"{own[2]} {passage} {own[3]}")]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(
+        spark.createDataFrame([(*r, "x", 0) for r in rows], SCHEMA)).collect()}
+    assert [got[i] for i in range(1, 5)] == ["One short text.", "", "Yes. No.", "More."]
+    assert got[5] == rows[4][1]
+    left = set(got[6].split())
+    assert left >= set(own[2].split()[:-1]) and len(left & set(passage.split())) <= 60
 
 
 def test_empty_table(spark):
