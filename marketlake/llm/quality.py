@@ -1,4 +1,4 @@
-"""Text quality by perplexity under a character model of trusted documents.
+"""Text quality by perplexity under a character model of trusted documents, for whole texts and for their worst words.
 
 The model is an interpolated Kneser-Ney model with three discounts over runs
 of four characters. A run is held as one long of four 16-bit characters;
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import (
-    copied_if_small, document_key, document_text, texts_for_python, without_documents,
+    COPIED_ROWS, copied_if_small, document_key, document_text, texts_for_python, without_documents,
 )
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
@@ -102,33 +102,69 @@ def log_probabilities(runs: DataFrame) -> DataFrame:
     return scored.select("run", F.log("p").alias("log_p"))
 
 
-def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Perplexity per character of ``docs`` (``doc_key``, ``text``) by joining their runs to ``model``."""
+def _word_starts(runs: np.ndarray) -> np.ndarray:
+    """Where words begin among the runs of a text; white space belongs to the word before it."""
+    space = (runs & ((1 << CHARACTER_BITS) - 1)) <= ord(" ")
+    return np.flatnonzero(np.append(True, space[:-1]))
+
+
+def perplexities(docs: DataFrame, model: DataFrame, copied_rows: int = COPIED_ROWS) -> DataFrame:
+    """Perplexity per character of ``docs`` (``doc_key``, ``text``) under ``model``.
+
+    Returns ``doc_key``, ``perplexity`` (of the whole text) and
+    ``word_perplexity`` (of its worst word: a few bad words hardly change the
+    average of a long text). Models of at most ``copied_rows`` runs are handed
+    to all tasks, larger ones are joined to the runs of the texts.
+    """
+    texts = texts_for_python(docs, "doc_key", "text")
+    if model.count() > copied_rows:
+        return _joined_perplexities(texts, model)
+    table = model.toArrow()
+    order = np.argsort(table["run"].to_numpy())
+    known, log_p = table["run"].to_numpy()[order], table["log_p"].to_numpy()[order]
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole, worst = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+            for row, text in enumerate(batch.column(1)):
+                runs = np.concatenate([*character_runs(text.as_py())])
+                losses, starts = -log_p[np.searchsorted(known, runs)], _word_starts(runs)
+                whole[row] = losses.mean()
+                worst[row] = (np.add.reduceat(losses, starts) / np.diff(starts, append=len(runs))).max()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.exp(whole)), pa.array(np.exp(worst))],
+                                             names=["doc_key", "perplexity", "word_perplexity"])
+
+    return texts.mapInArrow(rate, "doc_key long, perplexity double, word_perplexity double").dropDuplicates(["doc_key"])
+
+
+def _joined_perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                found = [np.unique(np.concatenate([*character_runs(text.as_py())]), return_counts=True)
-                         for text in rows.column(1)]
-                ends = np.cumsum([0, *(len(runs) for runs, _ in found)]).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, np.concatenate(column)) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *lists], names=["doc_key", "runs", "counts"])
-
-    runs = texts_for_python(docs, "doc_key", "text").mapInArrow(
-        runs_of, "doc_key long, runs array<long>, counts array<long>")
-    rows = runs.select("doc_key", F.explode(F.arrays_zip("runs", "counts")).alias("x")).select(
-        "doc_key", F.col("x.runs").alias("run"), F.col("x.counts").alias("n"))
-    return rows.join(copied_if_small(model), "run").groupBy("doc_key").agg(
-        F.exp(-F.sum(F.col("n") * F.col("log_p")) / F.sum("n")).alias("perplexity"))
+            for key, text in zip(batch.column(0), batch.column(1)):
+                runs = np.concatenate([*character_runs(text.as_py())])
+                starts = _word_starts(runs)
+                words = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(runs)))
+                for start in range(0, len(runs), PIECE):
+                    part = runs[start:start + PIECE]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(part), key.as_py())), pa.array(words[start:start + PIECE]), pa.array(part)],
+                        names=["doc_key", "word", "run"])
+
+    runs = texts.mapInArrow(runs_of, "doc_key long, word long, run long")
+    words = runs.join(model, "run").groupBy("doc_key", "word").agg(
+        F.sum("log_p").alias("log_p"), F.count("*").alias("n"))
+    return words.groupBy("doc_key").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"),
+                                        F.exp(F.max(-F.col("log_p") / F.col("n"))).alias("word_perplexity"))
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """Rate all documents by a model of the ``trusted`` ones (``doc_id``).
 
-    Returns ``doc_id``, ``doc_key``, ``lang``, ``perplexity``, ``max_perplexity`` and ``keep``.
-    A language's limit is the perplexity that ``kept_share`` of its trusted
-    documents stay below; one in five trusted texts is kept out of the model
-    to measure it. Documents in a language without such texts are kept. Null
+    Returns ``doc_id``, ``doc_key``, ``lang``, ``perplexity``, ``max_perplexity``, ``word_perplexity``,
+    ``max_word_perplexity`` and ``keep``. Whole texts and worst words have a limit
+    each, and documents above either are not kept. The limits of a language are
+    set so that ``kept_share`` of its trusted documents or more stay below both;
+    one in five trusted texts is kept out of the model to measure them. Documents in a language without such texts are kept. Null
     and empty texts have no perplexity and are not kept. Repeated rows get
     equal answers, a null language is one of its own.
     """
@@ -142,11 +178,18 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_S
     rated = materialize(perplexities(texts.where("text <> ''"), model), "perplexities")
     named = materialize(marked.select("doc_id", "doc_key", "lang", "held_out").join(rated, "doc_key", "left"),
                         "rated-documents")
+    measures = ["perplexity", "word_perplexity"]
+    # A limit is the value of a held-out text: one between two texts would keep less than the share of small samples.
+    share = 1 - (1 - kept_share) / len(measures)
     limits = named.where("held_out and perplexity is not null").groupBy("lang").agg(
-        F.percentile("perplexity", F.lit(kept_share)).alias("max_perplexity")).withColumnRenamed("lang", "of_lang")
-    keep = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
+        *(F.expr(f"percentile_disc({share}) within group (order by {name})").alias(f"max_{name}")
+          for name in measures)).withColumnRenamed("lang", "of_lang")
+    keep = F.col("perplexity").isNotNull()
+    for name in measures:
+        keep &= F.coalesce(F.col(name) <= F.col(f"max_{name}"), F.lit(True))
     return named.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
-        "doc_id", "doc_key", "lang", "perplexity", "max_perplexity", keep.alias("keep"))
+        "doc_id", "doc_key", "lang", "perplexity", "max_perplexity", "word_perplexity", "max_word_perplexity",
+        keep.alias("keep"))
 
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -78,6 +78,22 @@ def test_held_out_decisions(spark, monkeypatch, copied_rows):
     assert sum(keep[i] for i in unseen if i % 10) >= 0.95 * 540
 
 
+def test_single_bad_word_in_a_long_text(spark):
+    rows = documents(random.Random(5), 800)
+    bad = [(i + 1000, f"{text} vwyzk {text}", lang, 0) for i, text, lang, _ in rows[601:640] if i % 10]
+    docs = spark.createDataFrame(rows + bad, SCHEMA)
+    got = quality.rate_quality(docs, docs.where("doc_id < 600 and doc_id % 10 <> 0")).where("doc_id >= 1000").collect()
+    assert len(got) == len(bad) and not any(r.keep for r in got)
+
+
+def test_large_models_are_joined_with_equal_results(spark):
+    docs = spark.createDataFrame(documents(random.Random(7), 60), SCHEMA).selectExpr("doc_id as doc_key", "text")
+    model = tables.copied_if_small(quality.log_probabilities(quality.count_runs(docs.selectExpr("text", "true as trained"))))
+    copied, joined = ({r.doc_key: r[1:] for r in quality.perplexities(docs, model, rows).collect()}
+                      for rows in (tables.COPIED_ROWS, 0))
+    assert len(copied) == 60 and all(joined[key] == pytest.approx(found) for key, found in copied.items())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "abc", "x", 0)], SCHEMA)
     assert quality.rate_quality(docs.limit(0), docs).count() == 0
