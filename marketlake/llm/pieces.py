@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,9 +114,11 @@ class PieceModel:
             symbols[at] = joined
             stays = np.ones(len(symbols), bool)
             stays[at + 1] = False
-            changed = at - np.arange(len(at))
-            word, symbols, ranks = word[stays], symbols[stays], ranks[stays]
-            changed = np.union1d(changed, np.maximum(changed - 1, 0))
+            touched = np.zeros(len(symbols), bool)
+            touched[at] = True
+            touched[at[at > 0] - 1] = True
+            touched[at[at > 1] - 2] |= ~stays[at[at > 1] - 1]
+            word, symbols, ranks, changed = word[stays], symbols[stays], ranks[stays], np.flatnonzero(touched[stays])
             ranks[changed] = NO_PAIR
             changed = changed[changed + 1 < len(word)]
             changed = changed[word[changed] == word[changed + 1]]
@@ -176,6 +179,13 @@ class PieceModel:
             return re.sub("[\udc80-\udcff]", "�", text.decode("utf-8", "surrogateescape"))
 
 
+@lru_cache(maxsize=1)
+def read_model(model_file: str) -> PieceModel:
+    """The model of a file; it is prepared once and handed to all tasks."""
+    with open(model_file, "rb") as source:
+        return PieceModel(source.read())
+
+
 # Spaces belong to the word behind them; no piece goes on past a line break.
 _WORDS = re.compile(" *[^ \n]+|\n| +")
 
@@ -203,11 +213,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     read. A word of many thousand characters without a space or line break
     takes a round for every different pair in it.
     """
-    with open(model_file, "rb") as source:
-        model = source.read()
+    pieces = read_model(model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = PieceModel(model), {}
+        known = {}
 
         def encoded(waiting: list[tuple[int, list[str]]], texts: list[list[bytes]]) -> None:
             new = list({word for _, words in waiting for word in words}.difference(known))
@@ -243,11 +252,9 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``, to ``doc_id`` and ``ids``. Null ids give an empty text."""
-    with open(model_file, "rb") as source:
-        model = source.read()
+    pieces = read_model(model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
         for batch in batches:
             texts = [pieces.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],

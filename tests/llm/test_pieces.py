@@ -26,8 +26,7 @@ def library(model_file):
 
 @pytest.fixture(scope="module")
 def model(model_file):
-    with open(model_file, "rb") as source:
-        return pieces.PieceModel(source.read())
+    return pieces.read_model(model_file)
 
 
 def test_documents_match_library(spark, model_file, library):
