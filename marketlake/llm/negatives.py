@@ -27,8 +27,9 @@ POSITIVES, NEGATIVES = 5, 3
 # Percent of a positive's score between which negatives are hard, but unlikely to be unlabelled positives.
 LEAST_PERCENT, MOST_PERCENT = 50, 95
 WORD_BITS, QUERY_BITS = 64, 6
-# Vector components that a task holds, and intervals that it works out at a time.
-HELD_COMPONENTS, INTERVALS = 1 << 22, 1 << 20
+# Vector components that a task holds at most, and those that are worth a task of their own.
+HELD_COMPONENTS, LEAST_COMPONENTS = 1 << 22, 1 << 16
+INTERVALS = 1 << 20  # worked out at a time
 # Vectors that are scored first, as a multiple of those wanted.
 TRIED = 4
 # Widens lengths by more than floating-point numbers can be off.
@@ -172,7 +173,8 @@ def best_in_range(coded: DataFrame, queries: DataFrame, count: int, same_label:
     """
     spark = coded.sparkSession
     components = coded.agg(F.sum(F.col("dims").cast("long"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-components // HELD_COMPONENTS))
+    spread = min(int(spark.conf.get("spark.sql.shuffle.partitions")), components // LEAST_COMPONENTS)
+    parts = max(1, spread, -(-components // HELD_COMPONENTS))
     held = coded.withColumn("part", F.pmod("row_key", F.lit(parts)).cast("int"))
     visits = queries.drop("code", "along", "rest").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     both = held.unionByName(visits, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions(
