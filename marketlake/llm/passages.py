@@ -17,7 +17,8 @@ from marketlake.sources.tables import read_table
 
 # A sentence runs to its closing marks or line break and the white space behind; together they are the whole text.
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-RUN_SENTENCES = 2
+# A run has at least so many sentences and words: shorter repeats are common phrases rather than copied passages.
+RUN_SENTENCES, RUN_WORDS = 2, 20
 # Sentences of more characters are cut behind commas and the like, and parts that are still longer behind every word
 # whose hash is a multiple of CUT_WORDS: the same words are cut alike wherever they stand.
 LONG_SENTENCE, CUT_WORDS = 150, 8
@@ -52,21 +53,32 @@ def split_sentences(text: str) -> list[str]:
     return parts
 
 
-def sentence_runs(docs: DataFrame, run_sentences: int = RUN_SENTENCES) -> DataFrame:
+def run_ends(sentences: list[str], run_sentences: int = RUN_SENTENCES, run_words: int = RUN_WORDS) -> np.ndarray:
+    """Where the runs that start at the first, second and further sentences end.
+
+    A run goes on until it has ``run_sentences`` sentences and ``run_words``
+    words. A text that is shorter than that is a run of its own.
+    """
+    words = np.cumsum([0, *(len(sentence.split()) for sentence in sentences)])
+    ends = np.maximum(np.arange(len(sentences)) + run_sentences, np.searchsorted(words, words[:-1] + run_words))
+    ends = ends[ends <= len(sentences)]
+    return ends if len(ends) or not sentences else np.array([len(sentences)])
+
+
+def sentence_runs(docs: DataFrame, run_sentences: int = RUN_SENTENCES, run_words: int = RUN_WORDS) -> DataFrame:
     """Hash of every run of consecutive sentences: ``doc_id``, ``doc_key``, ``position``, ``run``.
 
-    White space around sentences does not count. A text with fewer sentences
-    than a run is a run of its own.
+    White space around sentences does not count.
     """
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, runs, positions = [], [], []
             for text in batch.column(2):
                 sentences = [sentence.strip() for sentence in split_sentences(text.as_py())]
-                count = max(min(len(sentences), 1), len(sentences) - run_sentences + 1)
-                runs += [xxhash.xxh64_intdigest("\n".join(sentences[i:i + run_sentences])) for i in range(count)]
-                counts.append(count)
-                positions.append(np.arange(count, dtype=np.int32))
+                ends = run_ends(sentences, run_sentences, run_words)
+                runs += [xxhash.xxh64_intdigest("\n".join(sentences[i:end])) for i, end in enumerate(ends)]
+                counts.append(len(ends))
+                positions.append(np.arange(len(ends), dtype=np.int32))
             rows = pa.array(np.repeat(np.arange(batch.num_rows), counts))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows),
@@ -86,36 +98,34 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
         "doc_key", "position")
 
 
-def without_sentences(text: str, starts: np.ndarray, run_sentences: int) -> tuple[str, int, int]:
+def without_sentences(text: str, starts: list[int], run_sentences: int, run_words: int) -> tuple[str, int, int]:
     """``text`` without the sentences of the runs at ``starts``; how many sentences it had and lost."""
     sentences = split_sentences(text)
-    covered = np.zeros(len(sentences) + run_sentences, bool)
-    for offset in range(run_sentences):
-        covered[starts + offset] = True
-    covered = covered[:len(sentences)]
+    covered, ends = np.zeros(len(sentences), bool), run_ends(sentences, run_sentences, run_words) if starts else []
+    for start in starts:
+        covered[start:ends[start]] = True
     kept = "".join(sentence for sentence, gone in zip(sentences, covered) if not gone)
     return kept, len(sentences), int(covered.sum())
 
 
-def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES, run_words: int = RUN_WORDS) -> DataFrame:
     """Documents without the passages that already stand in an earlier place.
 
     Returns ``doc_id``, ``text``, ``n_sentences`` and ``n_removed``. A sentence
-    goes if it lies in a run of ``run_sentences`` sentences that occurs in a
+    goes if it lies in a run of sentences (see ``run_ends``) that occurs in a
     document with a smaller ``doc_id``, or earlier in its own. Parts of long
     sentences count as sentences. A text may end up empty; null texts become
     empty. Rows that repeat id and text count as one document and get equal
     results; a null id counts as the smallest.
     """
-    runs = materialize(sentence_runs(docs, run_sentences), "sentence-runs")
+    runs = materialize(sentence_runs(docs, run_sentences, run_words), "sentence-runs")
     starts = repeated_runs(runs).groupBy("doc_key").agg(F.collect_set("position").alias("starts"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, removed = [], [], []
             for text, starts in zip(batch.column(1), batch.column(2)):
-                found = np.array(starts.as_py() or [], np.int64)
-                kept, count, gone = without_sentences(text.as_py(), found, run_sentences)
+                kept, count, gone = without_sentences(text.as_py(), starts.as_py() or [], run_sentences, run_words)
                 texts.append(kept)
                 before.append(count)
                 removed.append(gone)
@@ -129,5 +139,5 @@ def drop_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without passages of two sentences or more that repeat earlier ones."""
+    """All documents without passages of two sentences and twenty words or more that repeat earlier ones."""
     return drop_repeated_passages(read_table(spark, data_dir, "documents"))
