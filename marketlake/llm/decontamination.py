@@ -19,6 +19,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many lies in a benchmark window.
 WORDS_PER_HIT = 20
+SLICE_WORDS = 512
 
 
 def words(text: Column | str) -> Column:
@@ -84,16 +85,26 @@ def exact_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     aligned = materialize(both.select("phrase", "doc_key", "shift").union(
         first.where("next_term is null").select("phrase", "doc_key", "shift")).distinct(), "alignments")
 
+    # Documents are compared slice by slice; a slice also holds the words that complete its last windows.
     texts = _keyed(docs).select("doc_key", "text").join(aligned.select("doc_key").distinct(), "doc_key", "left_semi")
-    texts = texts.dropDuplicates(["doc_key"]).select("doc_key", words("text").alias("doc_words"))
-    skipped, start = F.greatest(-F.col("shift"), F.lit(0)), F.greatest(F.col("shift"), F.lit(0))
-    shared = F.least(F.size("words") - skipped, F.size("doc_words") - start)
-    pairs = texts.join(aligned, "doc_key").join(phrases.select("phrase", "words"), "phrase").select(
+    texts = texts.dropDuplicates(["doc_key"]).select("doc_key", words("text").alias("doc_words")).where("size(doc_words) > 0")
+    slices = texts.select("doc_key", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.size("doc_words") - 1, F.lit(SLICE_WORDS)),
+        lambda i: F.slice("doc_words", i + 1, SLICE_WORDS + window_words - 1))).alias("slice", "doc_words"))
+    last = F.greatest(F.lit(0), F.col("shift") + F.size("words") - length)
+    touched = F.sequence(*(F.floor(place / SLICE_WORDS).cast("int") for place in (F.greatest("shift", F.lit(0)), last)))
+    placed = aligned.join(phrases.select("phrase", "words"), "phrase").where(last >= F.greatest("shift", F.lit(0))).select(
+        "doc_key", "phrase", "shift", "words", F.explode(touched).alias("slice"))
+    begin = F.col("slice") * SLICE_WORDS
+    start = F.greatest(F.col("shift"), begin)
+    skipped = start - F.col("shift")
+    shared = F.least(F.size("words") - skipped, F.size("doc_words") - (start - begin))
+    pairs = slices.join(placed, ["doc_key", "slice"]).where(shared >= length).select(
         "doc_key", "phrase", start.alias("start"), length.alias("length"),
-        F.slice("doc_words", start + 1, shared).alias("here"), F.slice("words", skipped + 1, shared).alias("there"))
+        F.slice("doc_words", start - begin + 1, shared).alias("here"), F.slice("words", skipped + 1, shared).alias("there"))
     starts = F.filter(F.sequence(F.lit(1), F.size("here") - F.col("length") + 1), lambda i: F.slice(
         "here", i, F.col("length")) == F.slice("there", i, F.col("length")))
-    return pairs.where("size(here) >= length").select(
+    return pairs.select(
         "doc_key", "phrase", F.transform(starts, lambda i: i + F.col("start") - 1).alias("starts"),
         "length").where("size(starts) > 0")
 

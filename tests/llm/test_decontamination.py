@@ -52,6 +52,15 @@ def test_matches_plain_search(spark):
     assert {tuple(row) for row in got} == plain(docs, items)
 
 
+def test_repeated_and_long_items(spark):
+    item, long_item = (" ".join(f"w{i}" for i in range(count)) for count in (14, 600))
+    for docs, items in (([(1, f"{item} " * 5000)], [(1, item)]),
+                        ([(2, f"{item} and " * 70 + long_item + " end"), (3, long_item[:2000])], [(1, item), (2, long_item)])):
+        got = contamination(spark.createDataFrame([(*d, "x", 0) for d in docs], DOCS),
+                            spark.createDataFrame([(*i, 0) for i in items], ITEMS)).drop("doc_key").collect()
+        assert {tuple(row) for row in got} == plain(docs, items)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c", "x", 0)], DOCS)
     items = spark.createDataFrame([(1, "a b c", 0)], ITEMS)
