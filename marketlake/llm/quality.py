@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import (
-    COPIED_ROWS, copied_if_small, document_key, document_text, texts_for_python, without_documents,
+    COPIED_ROWS, copied_if_small, document_key, document_text, kept_in_worker, texts_for_python, without_documents,
 )
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
@@ -41,6 +41,7 @@ def character_runs(text: str) -> Iterator[np.ndarray]:
 def count_runs(docs: DataFrame) -> DataFrame:
     """All character runs of ``docs`` (``text``, ``trained``): ``run`` and ``n``, its count in trained texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker("quality")
         pending, size = {False: [], True: []}, 0
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -102,10 +103,14 @@ def log_probabilities(runs: DataFrame) -> DataFrame:
     return scored.select("run", F.log("p").alias("log_p"))
 
 
+def ends_word(runs: np.ndarray) -> np.ndarray:
+    """Whether a run's last character is white space, which belongs to the word before it."""
+    return (runs & ((1 << CHARACTER_BITS) - 1)) <= ord(" ")
+
+
 def _word_starts(runs: np.ndarray) -> np.ndarray:
-    """Where words begin among the runs of a text; white space belongs to the word before it."""
-    space = (runs & ((1 << CHARACTER_BITS) - 1)) <= ord(" ")
-    return np.flatnonzero(np.append(True, space[:-1]))
+    """Where words begin among the runs of a text."""
+    return np.flatnonzero(np.append(True, ends_word(runs)[:-1]))
 
 
 def perplexities(docs: DataFrame, model: DataFrame, copied_rows: int = COPIED_ROWS) -> DataFrame:
@@ -124,13 +129,23 @@ def perplexities(docs: DataFrame, model: DataFrame, copied_rows: int = COPIED_RO
     known, log_p = table["run"].to_numpy()[order], table["log_p"].to_numpy()[order]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker("quality")
         for batch in batches:
             whole, worst = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for row, text in enumerate(batch.column(1)):
-                runs = np.concatenate([*character_runs(text.as_py())])
-                losses, starts = -log_p[np.searchsorted(known, runs)], _word_starts(runs)
-                whole[row] = losses.mean()
-                worst[row] = (np.add.reduceat(losses, starts) / np.diff(starts, append=len(runs))).max()
+                total = count = word_loss = word_size = 0
+                for runs in character_runs(text.as_py()):
+                    losses, starts = -log_p[np.searchsorted(known, runs)], _word_starts(runs)
+                    sums, sizes = np.add.reduceat(losses, starts), np.diff(starts, append=len(runs))
+                    if count and ends_word(last_run):
+                        worst[row] = max(worst[row], word_loss / word_size)
+                    elif count:  # the last word of the piece before goes on
+                        sums[0] += word_loss
+                        sizes[0] += word_size
+                    total, count = total + losses.sum(), count + len(runs)
+                    worst[row] = max(worst[row], (sums[:-1] / sizes[:-1]).max(initial=0))
+                    word_loss, word_size, last_run = sums[-1], sizes[-1], runs[-1]
+                whole[row], worst[row] = total / count, max(worst[row], word_loss / word_size)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.exp(whole)), pa.array(np.exp(worst))],
                                              names=["doc_key", "perplexity", "word_perplexity"])
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import texts_for_python
+from marketlake.llm.tables import kept_in_worker, texts_for_python
 from marketlake.session import materialize, scratch_path
 from marketlake.sources.tables import read_table
 
@@ -102,7 +102,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.mark = lru_cache(maxsize=10_000)(self.whole)
         self.older: dict[str, bytes] = {}
@@ -147,6 +147,8 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return self.whole(text)
         first, *words = text.split(" ")
         try:
             return self.ids(first) + b"".join(map(self.__getitem__, words))
@@ -154,9 +156,12 @@ class WordEncoder(dict):
             return self.whole(text)
 
 
-@lru_cache(maxsize=1)
 def _encoder(model: str) -> WordEncoder:
-    return WordEncoder(model)
+    kept = kept_in_worker("token records")
+    if model not in kept:
+        kept.clear()
+        kept[model] = WordEncoder(model)
+    return kept[model]
 
 
 @lru_cache(maxsize=4)
@@ -171,8 +176,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     Returns one row per file: ``file``, ``records``, ``tokens`` and ``ahead``
     (token ids in all files before it). ``folder`` is a new folder that all executors
     share. A null text is empty, every document ends with ``end_id``, a null
-    ``doc_id`` comes first and repeated ids stay side by side. The special
-    tokens' strings in a text are ordinary text. Files of lost or repeated
+    ``doc_id`` comes first and repeated ids stay side by side. A special
+    token's string in a text becomes that token. Files of lost or repeated
     tasks carry names of their own that no returned row lists.
     """
     with open(tokenizer_file, encoding="utf-8") as source:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.tables import (
-    document_key, document_text, texts_for_python, without_documents, without_repeated_rows,
+    document_key, document_text, kept_in_worker, texts_for_python, without_documents, without_repeated_rows,
 )
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
@@ -48,6 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     has fingerprint zero.
     """
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker("fingerprints")
         for batch in batches:
             prints = [simhash(text.as_py(), shingle_words) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints, pa.int64())],

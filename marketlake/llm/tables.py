@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tables of a few numbers per row are copied to all tasks up to this many rows (about 100 MB in memory).
 COPIED_ROWS = 1_000_000
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH, BYTES_PER_BATCH = 1000, 16 << 20
+_KEPT: dict[str, dict] = {}
 
 
 def document_key() -> Column:
@@ -21,15 +25,30 @@ def document_text() -> Column:
 
 
 def texts_for_python(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` of ``docs``, to be read by Python functions in batches of at most TEXTS_PER_BATCH rows.
+    """``columns`` of ``docs``, to be read by Python functions in batches of bounded rows and bytes.
 
     Batches are held by Spark and by Python at the same time, so whole texts
-    need smaller ones than numbers do. The setting is the session's.
+    need smaller ones than numbers do. The settings are the session's.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     return docs.select(*columns)
 
 
+def kept_in_worker(owner: str) -> dict:
+    """What ``owner`` keeps in this Python worker from one task to the next.
+
+    Spark uses its workers again for other jobs, so whatever another owner
+    left is dropped first.
+    """
+    if owner not in _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        _KEPT[owner] = {}
+    return _KEPT[owner]
+
+
 def copied_if_small(table: DataFrame, rows: int = COPIED_ROWS) -> DataFrame:
     """``table`` marked for copying to all tasks if it has at most ``rows`` rows; larger ones are joined by shuffling."""
     return F.broadcast(table) if table.count() <= rows else table

@@ -87,7 +87,9 @@ def test_single_bad_word_in_a_long_text(spark):
 
 
 def test_large_models_are_joined_with_equal_results(spark):
-    docs = spark.createDataFrame(documents(random.Random(7), 60), SCHEMA).selectExpr("doc_id as doc_key", "text")
+    rows = documents(random.Random(7), 58)
+    rows += [(100, " ".join(row[1] for row in rows) * 20, "x", 0), (101, "ba" * 300_000 + " co", "x", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("doc_id as doc_key", "text")
     model = tables.copied_if_small(quality.log_probabilities(quality.count_runs(docs.selectExpr("text", "true as trained"))))
     copied, joined = ({r.doc_key: r[1:] for r in quality.perplexities(docs, model, rows).collect()}
                       for rows in (tables.COPIED_ROWS, 0))

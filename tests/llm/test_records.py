@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from marketlake.llm import records
 
 TEXTS = ["", "plain words here", " lead and  double   spaces ", "tab\tand \n newline\n\n end", None, "Ünï ç e  x",
-         "it's 12 we'll <|endoftext|> ok", "long " * 30_000, "same", "same", " \n", "a\x1c b \x1c c",
+         "it's 12 we'll <|endoftext|> ok", "<|endoftext|>", "a<|endoftext|>\nb", "long " * 30_000, "same", "same", " \n", "a\x1c b \x1c c",
          "one.\nTwo three,\nfour\n five 5a a5 x\u0301 don't d' \u00a0x end?\n"]
 
 
@@ -45,7 +45,6 @@ def test_round_trip_matches_whole_text_encoding(spark, scratch_dir, tokenizer_fi
     rows = [(i * 3 % 17, text, "clash") for i, text in enumerate(TEXTS)] + [(None, "no id", "x"), (5, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, file string")
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     expected, start = [], 0
     for doc_id, text, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0], r[1] is not None, r[1])):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
