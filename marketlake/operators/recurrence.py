@@ -185,11 +185,16 @@ def first_row_flag(df: DataFrame, order: str, keys: tuple[str, ...] = ("symbol",
     return df.withColumn("_first", F.row_number().over(w) == 1)
 
 
-def ema_recurrence(name: str, x: Column, span: float, first: Column) -> Recurrence:
-    """Recursive EMA seeded with the first value: ``e = a x + (1-a) e_prev``, ``a = 2/(span+1)``."""
+def ema_recurrence(name: str, x: Column, span: float, first: Column, before: Column | None = None) -> Recurrence:
+    """Recursive EMA ``e = a x + (1-a) e_prev``, ``a = 2/(span+1)``.
+
+    It starts with the first value or, where ``before`` is not NULL on the
+    first row, runs on from there.
+    """
     alpha = 2.0 / (span + 1.0)
+    start = x if before is None else F.coalesce(alpha * x + (1.0 - alpha) * before, x)
     return Recurrence(name, F.when(first, 0.0).otherwise(1.0 - alpha),
-                      F.when(first, x).otherwise(alpha * x))
+                      F.when(first, start).otherwise(alpha * x))
 
 
 def adjusted_ema_recurrences(name: str, x: Column, span: float, first: Column) -> list[Recurrence]:

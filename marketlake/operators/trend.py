@@ -3,7 +3,7 @@ and the composite daily and minute feature tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import indicators as I
@@ -132,16 +132,58 @@ MINUTE_FEATURE_COLUMNS = [
     "macd", "macd_signal", "macd_histogram", "volatility_7h", "volatility_30h"]
 
 
-def minute_indicators(bars: DataFrame, num_lags: int = 5, chunk_rows: int = 50_000) -> DataFrame:
+# The longest window, and the row that its first difference needs.
+LONGEST_WINDOW = 1800 + 1
+FAST_SPAN, SLOW_SPAN = 60, 130
+AVERAGES = ("ema_50", "ema_fast", "ema_slow", "macd_signal")
+
+
+def last_bars(table: DataFrame) -> DataFrame:
+    """What indicators need to run on after the last bar of each symbol: its last closes and averages.
+
+    ``table`` is an indicator table. It holds only the difference of the fast
+    and the slow average; both follow from its last two values, because each
+    average keeps a known share of its value before.
+    """
+    newest = Window.partitionBy("symbol").orderBy(F.desc("bar_ts"))
+    last = table.select("symbol", "bar_ts", "close_price", "ema_50", "macd", "macd_signal").withColumn(
+        "_age", F.row_number().over(newest)).where(F.col("_age") <= LONGEST_WINDOW)
+    fast, slow = (2.0 / (span + 1.0) for span in (FAST_SPAN, SLOW_SPAN))
+    x, earlier = F.col("close_price"), F.lead("macd").over(newest)
+    fast_before = (F.col("macd") - (fast - slow) * x - (1.0 - slow) * earlier) / (slow - fast)
+    ema_fast = F.coalesce(fast * x + (1.0 - fast) * fast_before, x)
+    return last.withColumn("ema_fast", ema_fast).select(
+        "symbol", "bar_ts", "close_price", "ema_50", "ema_fast", (F.col("ema_fast") - F.col("macd")).alias("ema_slow"),
+        "macd_signal")
+
+
+def move_last_bars(before: DataFrame, added: DataFrame) -> DataFrame:
+    """``last_bars`` after the rows of ``added`` have joined those that ``before`` describes."""
+    columns = ["symbol", "bar_ts", "close_price", *AVERAGES]
+    newest = Window.partitionBy("symbol").orderBy(F.desc("bar_ts"))
+    return before.select(*columns).unionByName(added.select(*columns)).withColumn(
+        "_age", F.row_number().over(newest)).where(F.col("_age") <= LONGEST_WINDOW).drop("_age")
+
+
+def minute_indicators(bars: DataFrame, num_lags: int = 5, chunk_rows: int = 50_000, before: DataFrame | None = None,
+                      keep_averages: bool = False) -> DataFrame:
     """Time features, close lags and technical indicators on every minute bar.
 
     RSI uses 70 rows, MACD spans 60/130/45 and the volatilities 420 and 1800
     rows, the minute-bar equivalents of the daily settings.  Row windows run
     per chunk of ``chunk_rows`` bars with an 1801-row overlap (so a long
     history spreads over many tasks); the EMAs run as chunked scans by month.
+
+    With ``before`` (see ``last_bars``) all bars are later than those and the
+    indicators run on from them instead of starting anew. ``keep_averages``
+    adds the two averages that MACD is the difference of.
     """
-    longest = 1800 + 1          # longest window plus the row RSI differences against
-    df = I.with_row_chunks(bars, "bar_ts", chunk_rows, longest)
+    columns = bars.columns
+    bars = bars.withColumn("_added", F.lit(True))
+    if before is not None:
+        bars = bars.unionByName(before.select("symbol", "bar_ts", "close_price", F.lit(False).alias("_added")),
+                                allowMissingColumns=True)
+    df = I.with_row_chunks(bars, "bar_ts", chunk_rows, LONGEST_WINDOW)
     order, part = "_rn", ("symbol", "_chunk")
     w = I.series_window(order, part)
     cols = {k: v for k, v in I.time_features(F.col("bar_ts")).items()}
@@ -149,21 +191,25 @@ def minute_indicators(bars: DataFrame, num_lags: int = 5, chunk_rows: int = 50_0
         cols[f"close_price_lag_{k}"] = F.lag("close_price", k).over(w)
     mid, up, lo = I.bollinger("close_price", 50, 2.0, order, part)
     cols.update({"sma_50": mid, "bb_middle": mid, "bb_upper": up, "bb_lower": lo})
+    cols["_first"] = (F.col("_rn") == 1) | ~F.lag("_added").over(w)
     df = df.select("*", *[v.alias(k) for k, v in cols.items()])
     df = I.with_long_std(df, "close_price", {"volatility_7h": 420, "volatility_30h": 1800}, order, part)
     df = I.with_rsi(df, period=70, order=order, part=part)
-    df = df.filter(~F.col("_ov")).withColumn("_first", F.col("_rn") == 1).drop("_ov", "_chunk")
+    df = df.filter(~F.col("_ov") & F.col("_added")).drop("_ov", "_chunk", "_added")
+    seeds = dict.fromkeys(AVERAGES)
+    if before is not None:
+        last = before.groupBy("symbol").agg(*(F.max_by(c, "bar_ts").alias(f"_before_{c}") for c in AVERAGES))
+        df, seeds = df.join(last, "symbol", "left"), {c: F.col(f"_before_{c}") for c in AVERAGES}
     first, x = F.col("_first"), F.col("close_price")
     chunk = month_chunk("bar_ts")
-    df = linear_scan(df, [ema_recurrence("ema_50", x, 50, first),
-                          ema_recurrence("_ema_fast", x, 60, first),
-                          ema_recurrence("_ema_slow", x, 130, first)], "_rn", chunk)
-    df = df.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow"))
-    df = linear_scan(df, [ema_recurrence("macd_signal", F.col("macd"), 45, first)], "_rn", chunk)
+    df = linear_scan(df, [ema_recurrence("ema_50", x, 50, first, seeds["ema_50"]),
+                          ema_recurrence("ema_fast", x, FAST_SPAN, first, seeds["ema_fast"]),
+                          ema_recurrence("ema_slow", x, SLOW_SPAN, first, seeds["ema_slow"])], "_rn", chunk)
+    df = df.withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
+    df = linear_scan(df, [ema_recurrence("macd_signal", F.col("macd"), 45, first, seeds["macd_signal"])], "_rn", chunk)
     df = df.withColumn("macd_histogram", F.col("macd") - F.col("macd_signal"))
-    base = [c for c in bars.columns]
-    return df.select(*base, *MINUTE_FEATURE_COLUMNS)
+    return df.select(*columns, *MINUTE_FEATURE_COLUMNS, *(("ema_fast", "ema_slow") if keep_averages else ()))
 
 
 __all__ = ["with_macd", "with_adjusted_emas", "with_kama", "with_ema", "daily_indicators",
-           "minute_indicators"]
+           "minute_indicators", "last_bars", "move_last_bars"]

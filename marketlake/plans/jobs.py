@@ -382,11 +382,42 @@ def indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_indicators(minute_bar_table(spark, data_dir))
 
 
+INDICATOR_TABLE, INDICATOR_VIEW = "trades_with_indicators", "trades_with_indicators_view"
+
+
 def build_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the minute indicator table (new version) and expose it as a view."""
     from marketlake.sources.store import store_table
-    return store_table(indicator_rows(spark, data_dir), "trades_with_indicators",
-                       views=("trades_with_indicators_view",))
+    return store_table(indicator_rows(spark, data_dir), INDICATOR_TABLE, views=(INDICATOR_VIEW,))
+
+
+def append_indicators(bars: DataFrame, name: str = INDICATOR_TABLE, root: str | None = None,
+                      views: tuple[str, ...] = (INDICATOR_VIEW,)) -> DataFrame:
+    """Add the indicators of new minute ``bars`` to the stored indicator table ``name`` and return the added rows.
+
+    Only bars later than a symbol's last stored one are added, so a repeated
+    run adds nothing. Windows and averages run on from the last stored bars,
+    which lie beside the table: however long the history is, a run reads and
+    computes no more than these and the new bars. After the table has been
+    built anew they are taken from it once.
+    """
+    from marketlake.operators.trend import last_bars, minute_indicators, move_last_bars
+    from marketlake.session import materialize
+    from marketlake.sources.store import open_table, store_table
+    spark = bars.sparkSession
+    table = open_table(spark, name, root)
+    if table is None:
+        raise ValueError(f"indicator table {name} has not been built")
+    before = open_table(spark, name, root, beside="last-bars")
+    if before is None:
+        before = materialize(last_bars(table), "last-bars")
+    stored = before.groupBy("symbol").agg(F.max("bar_ts").alias("_stored"))
+    fresh = bars.join(stored, "symbol", "left").where("_stored is null or bar_ts > _stored").drop("_stored")
+    added = materialize(minute_indicators(fresh, before=before, keep_averages=True), "added-indicators")
+    rows = added.select(*table.columns)
+    if added.take(1):
+        store_table(rows, name, root, views=views, append=True, beside={"last-bars": move_last_bars(before, added)})
+    return rows
 
 
 def build_ml_ready(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,28 @@ def test_loading_twice_gives_the_same_table(spark, scratch_dir):
     assert sorted(again.collect()) == before and len(before) == 3
 
 
+def test_known_trades_are_found_by_id_range(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+    columns = "symbol string, id long, trade_ts timestamp, price double, volume double, quote_volume double, " \
+              "is_buyer_maker boolean, is_best_match boolean, source_file string"
+    blank = spark.createDataFrame([], columns)
+
+    def trades(symbol, low, high):
+        return blank.unionByName(spark.range(low, high).selectExpr(
+            f"'{symbol}' as symbol", "id", "timestamp_seconds(id) as trade_ts"), allowMissingColumns=True)
+
+    files = spark.createDataFrame([("f",)], "filename string")
+    for symbol, low in (("A", 0), ("A", 1_000_000), ("B", 0)):
+        ingest.write_batch(state, ingest.new_batch_id(), trades(symbol, low, low + 500), None, files)
+    ingest.write_batch(state, "9-stopped", trades("A", 500, 600), None, files.limit(0))  # no ledger row commits it
+    new = trades("A", 400, 700)
+    known = ingest.known_ids(spark, state, new)
+    assert {(r.symbol, r.id) for r in known.collect()} == {("A", i) for i in range(400, 500)}
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(symbol,A), GreaterThanOrEqual(id,400), LessThanOrEqual" in plan
+    assert sorted(r.id for r in ingest.not_stored(spark, state, new).collect()) == list(range(500, 700))
+
+
 def test_new_checkpoint_on_old_state_skips_nothing(spark, scratch_dir):
     state = f"{scratch_dir}/state"
     for run in (1, 2):
