@@ -1,10 +1,11 @@
 """Next-close forecasting: labelled rows, chronological split, scaling,
 per-symbol boosted-tree fits, cross-validation, tuning and scoring.
 
-Models are per symbol.  Fits run as groups of a grouped map (one group per
-symbol, fold or trial), and a fitted model is a table of tree nodes plus a
-scaler table, so saving, loading and scoring are ordinary Spark reads and
-grouped maps.
+Models are per symbol.  Spark sums the training rows up in cells of equal bins
+(see ``boosting``); every fit, of a symbol, fold and trial, works on these sums
+alone.  A fitted model is a table of tree nodes plus a scaler table, so saving
+and loading are ordinary Spark writes and reads, and rows are scored where they
+stand.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.operators.boosting import Ensemble, fit_boosted_trees
+from marketlake.operators.boosting import Cells, Ensemble, fit_cells, scaled_model, squared_error, sum_cells
 
 # Forecaster inputs, in model order.
 FEATURES = ["bb_upper", "min_price", "max_price", "ema_50", "open_price"]
@@ -104,21 +105,6 @@ MODEL_SCHEMA = T.StructType([
 ])
 
 
-def _scaler(X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mean = X.mean(axis=0)
-    scale = X.std(axis=0)
-    scale[scale == 0] = 1.0
-    return mean, scale
-
-
-def fit_symbol(X: np.ndarray, y: np.ndarray, params: dict) -> tuple[np.ndarray, np.ndarray, Ensemble]:
-    mean, scale = _scaler(X)
-    model = fit_boosted_trees((X - mean) / scale, y, n_trees=int(params["n_trees"]),
-                              learning_rate=float(params["learning_rate"]), max_depth=int(params["max_depth"]),
-                              subsample=float(params["subsample"]), seed=int(params["seed"]))
-    return mean, scale, model
-
-
 def model_rows(symbol: str, mean: np.ndarray, scale: np.ndarray, model: Ensemble) -> pd.DataFrame:
     """A fitted model as rows: scaler rows (part='scaler', node = feature index,
     threshold = mean, value = scale), one 'init' row, a 'slope' row per feature
@@ -143,48 +129,60 @@ def load_model(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, Ensemble]:
 
 
 def _fit_group(params: dict, min_rows: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_ts")
-        if len(pdf) < min_rows:
+    def run(cells: pd.DataFrame) -> pd.DataFrame:
+        if cells["_n"].sum() < min_rows:
             return pd.DataFrame(columns=[f.name for f in MODEL_SCHEMA.fields])
-        X = pdf[FEATURES].to_numpy(dtype="float64")
-        y = pdf["target"].to_numpy(dtype="float64")
-        mean, scale, model = fit_symbol(X, y, params)
-        return model_rows(pdf["symbol"].iloc[0], mean, scale, model)
+        return model_rows(cells["symbol"].iloc[0], *scaled_model(Cells(cells), np.ones(len(cells), bool), params))
     return run
 
 
 def train_models(rows: DataFrame, params: dict | None = None, min_rows: int = 20) -> DataFrame:
     """Fit one model per symbol on its training split; returns the model table."""
     params = {**DEFAULT_PARAMS, **(params or {})}
-    train = rows.filter(F.col("split") == "train").select("symbol", "bar_ts", *FEATURES, "target")
-    return train.groupBy("symbol").applyInPandas(_fit_group(params, min_rows), MODEL_SCHEMA)
-
-
-def _score_group(keep: list[str]):
-    def run(data: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        out = data[keep].copy()
-        out["prediction"] = np.nan
-        if len(data) and len(model):
-            mean, scale, ens = load_model(model)
-            X = data[FEATURES].to_numpy(dtype="float64")
-            ok = ~np.isnan(X).any(axis=1)
-            if ok.any():
-                out.loc[ok, "prediction"] = ens.predict((X[ok] - mean) / scale)
-        return out
-    return run
+    cells = sum_cells(rows.filter(F.col("split") == "train"), FEATURES, "target", ["symbol"], "bar_ts")
+    return cells.groupBy("symbol").applyInPandas(_fit_group(params, min_rows), MODEL_SCHEMA)
+
+
+# Models of up to so many rows (about 100 MB) are handed to all tasks.
+COPIED_NODES = 1_000_000
 
 
-def predict(data: DataFrame, models: DataFrame, keep: list[str]) -> DataFrame:
+def _score(data: pd.DataFrame, keep: list[str], model: tuple | None) -> pd.DataFrame:
+    out = data[keep].copy()
+    out["prediction"] = np.nan
+    if model is not None and len(data):
+        mean, scale, ensemble = model
+        X = data[FEATURES].to_numpy(dtype="float64")
+        ok = ~np.isnan(X).any(axis=1)
+        if ok.any():
+            out.loc[ok, "prediction"] = ensemble.predict((X[ok] - mean) / scale)
+    return out
+
+
+def predict(data: DataFrame, models: DataFrame, keep: list[str], copied_nodes: int = COPIED_NODES) -> DataFrame:
     """Score rows with their symbol's model (NULL without a model or with a NULL feature).
 
-    Rows and model rows meet in a cogrouped map keyed by symbol.
+    Models are handed to the tasks that hold the rows, so a busy symbol is
+    scored by many of them. Only if the models have more than ``copied_nodes``
+    rows do rows and models meet in a cogrouped map keyed by symbol. ``models``
+    is read more than once and should be a stored table.
     """
-    fields = [data.schema[c] for c in keep] + [T.StructField("prediction", T.DoubleType())]
-    cols = list(dict.fromkeys(keep + ["symbol"] + FEATURES))
-    return (data.select(*cols).groupBy("symbol").cogroup(models.groupBy("symbol"))
-            .applyInPandas(_score_group(keep), T.StructType(fields))
-            .withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction"))))
+    fields = T.StructType([data.schema[c] for c in keep] + [T.StructField("prediction", T.DoubleType())])
+    rows = data.select(*dict.fromkeys(keep + ["symbol"] + FEATURES))
+    if models.count() <= copied_nodes:
+        handed = {symbol: load_model(part) for symbol, part in models.toPandas().groupby("symbol")}
+        shared = data.sparkSession.sparkContext.broadcast(handed)
+
+        def score(batches):
+            for batch in batches:
+                for symbol, part in batch.groupby("symbol", dropna=False):
+                    yield _score(part, keep, shared.value.get(symbol))
+
+        scored = rows.mapInPandas(score, fields)
+    else:
+        scored = rows.groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(
+            lambda part, model: _score(part, keep, load_model(model) if len(model) else None), fields)
+    return scored.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
 
 
 def forecaster_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -225,35 +223,43 @@ def feature_importance(models: DataFrame) -> DataFrame:
 CV_SCHEMA = "symbol string, trial int, fold int, train_rows bigint, valid_rows bigint, rmse double"
 
 
-def expanding_folds(n: int, n_splits: int) -> list[tuple[int, int]]:
-    """For each fold, how many of ``n`` ordered rows it fits on and where its validation rows end.
+def with_segments(rows: DataFrame, n_splits: int) -> DataFrame:
+    """Cut each symbol's rows, in time order, into the stretches that expanding folds are made of (``segment``).
 
-    ``size = n // (n_splits+1)``; fold i fits on the first ``n-(n_splits-i)*size``
-    rows and validates on the next ``size``. Too few rows give no folds.
+    With ``size = n // (n_splits + 1)`` the last ``n_splits`` stretches have
+    ``size`` rows and the first has the rest. Fold i fits on stretches 0 to i
+    and validates on the next. Symbols with too few rows are left out.
     """
-    size = n // (n_splits + 1)
-    return [(n - (n_splits - i) * size, n - (n_splits - i - 1) * size) for i in range(n_splits)] if size else []
-
-
-def _cv_group(trials: dict[int, dict], n_splits: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_ts")
-        X, y = pdf[FEATURES].to_numpy(dtype="float64"), pdf["target"].to_numpy(dtype="float64")
-        out = []
-        for trial, params in sorted(trials.items()):
-            for fold, (fit, end) in enumerate(expanding_folds(len(y), n_splits)):
-                mean, scale, model = fit_symbol(X[:fit], y[:fit], params)
-                error = y[fit:end] - model.predict((X[fit:end] - mean) / scale)
-                out.append((pdf["symbol"].iloc[0], trial, fold, fit, end - fit, float(np.sqrt(np.mean(error ** 2)))))
-        return pd.DataFrame(out, columns=["symbol", "trial", "fold", "train_rows", "valid_rows", "rmse"])
+    from marketlake.operators.indicators import with_row_numbers
+    size = F.floor(F.col("_all") / (n_splits + 1))
+    counts = rows.groupBy("symbol").agg(F.count("*").alias("_all"))
+    behind_first = F.col("_rn") - 1 - (F.col("_all") - n_splits * size)
+    return with_row_numbers(rows, "bar_ts").join(counts, "symbol").where(size > 0).withColumn(
+        "segment", F.greatest(F.floor(behind_first / size) + 1, F.lit(0)).cast("int")).drop("_all", "_rn")
+
+
+def _validate_group(trials: dict[int, dict]):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        symbol, trial, fold = frame[["symbol", "trial", "fold"]].iloc[0]
+        cells, ahead = Cells(frame), (frame["segment"] > fold).to_numpy()
+        init, slopes, _, added = fit_cells(cells, ~ahead, **trials[trial])
+        error = squared_error(cells.n, *cells.left_over(slopes), init + added)[ahead].sum()
+        fitted, validated = int(cells.n[~ahead].sum()), int(cells.n[ahead].sum())
+        return pd.DataFrame([(symbol, trial, fold, fitted, validated, float(np.sqrt(error / validated)))],
+                            columns=["symbol", "trial", "fold", "train_rows", "valid_rows", "rmse"])
     return run
 
 
 def cross_validate(rows: DataFrame, n_splits: int = 10, trials: dict[int, dict] | None = None) -> DataFrame:
-    """Expanding-window CV on each symbol's training split; a symbol's rows are sent once for all trials and folds."""
+    """Expanding-window CV on each symbol's training split; every symbol, trial and fold is a fit of its own."""
+    from marketlake.session import materialize
     trials = trials or {0: dict(DEFAULT_PARAMS)}
-    train = rows.filter(F.col("split") == "train").select("symbol", "bar_ts", *FEATURES, "target")
-    return train.groupBy("symbol").applyInPandas(_cv_group(trials, n_splits), CV_SCHEMA)
+    train = materialize(with_segments(rows.filter(F.col("split") == "train"), n_splits), "fold-rows")
+    cells = materialize(sum_cells(train, FEATURES, "target", ["symbol", "segment"], "bar_ts"), "fold-cells")
+    fits = F.explode(F.array(*(F.struct(F.lit(trial).alias("trial"), F.lit(fold).alias("fold"))
+                               for trial in trials for fold in range(n_splits))))
+    return cells.withColumn("_fit", fits).where("segment <= _fit.fold + 1").select("*", "_fit.trial", "_fit.fold").drop(
+        "_fit").groupBy("symbol", "trial", "fold").applyInPandas(_validate_group(trials), CV_SCHEMA)
 
 
 def draw_trials(n_trials: int = 10, seed: int = 42) -> dict[int, dict]:

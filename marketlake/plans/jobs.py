@@ -463,10 +463,12 @@ def train_and_save_models(spark: SparkSession, data_dir: str, rows: DataFrame) -
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasters last saved for these trades; they are trained first if there are none."""
+    """The forecasters that ``train_forecaster`` last saved for these trades; nothing is trained here."""
     from marketlake.sources.store import open_table
     models = open_table(spark, _models_name(spark, data_dir))
-    return train_and_save_models(spark, data_dir, labelled_rows(spark, data_dir)) if models is None else models
+    if models is None:
+        raise ValueError("no forecasters have been saved for these trades; run train_forecaster first")
+    return models
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,11 +110,12 @@ def test_planted_lead_and_causality(spark):
     assert g[("total_volume", "volatility_pct")].min_p < 1e-6
 
 
-def test_expanding_folds():
-    folds = FC.expanding_folds(110, 10)
-    assert {i: fit for i, (fit, _) in enumerate(folds)} == {i: 10 * (i + 1) for i in range(10)}
-    assert {end - fit for fit, end in folds} == {10}
-    assert FC.expanding_folds(10, 10) == []
+def test_expanding_folds(spark):
+    rows = spark.range(115).selectExpr("'a' as symbol", "timestamp_seconds(id * 90000) as bar_ts").union(
+        spark.range(10).selectExpr("'few'", "timestamp_seconds(id)"))
+    segments = FC.with_segments(rows, 10).groupBy("symbol", "segment").agg(
+        F.count("*").alias("n"), F.min("bar_ts").alias("first")).orderBy("first").collect()
+    assert [(r.symbol, r.segment, r.n) for r in segments] == [("a", i, 10 if i else 15) for i in range(11)]
 
 
 def test_garch_fit_is_a_maximum():
