@@ -203,46 +203,81 @@ def granger_causality(daily: DataFrame, pairs=LAG_PAIRS, max_lag: int = 7) -> Da
 MI_SCHEMA = "symbol string, x string, y string, n bigint, mi double"
 
 
+# Rows whose neighbours are searched together, and how far around them in order the first guess looks.
+NEIGHBOUR_ROWS, FIRST_REACH = 256, 64
+
+
+def neighbour_distances(x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
+    """Distance (the larger of both differences) to each point's k-th neighbour; ``x`` ascends.
+
+    The k-th neighbour among points close in order bounds the distance, so
+    only points within that bound along ``x`` are compared.
+    """
+    n, out = len(x), np.empty(len(x))
+
+    def kth(start: int, end: int, low: int, high: int) -> np.ndarray:
+        far = np.maximum(np.abs(x[start:end, None] - x[low:high]), np.abs(y[start:end, None] - y[low:high]))
+        far[np.arange(end - start), np.arange(start, end) - low] = np.inf
+        return np.partition(far, k - 1, axis=1)[:, k - 1]
+
+    for start in range(0, n, NEIGHBOUR_ROWS):
+        end = min(start + NEIGHBOUR_ROWS, n)
+        bound = kth(start, end, max(0, start - FIRST_REACH - k), min(n, end + FIRST_REACH + k))
+        low = np.searchsorted(x, (x[start:end] - bound).min() - 1e-9 * bound.max(), "left")
+        high = np.searchsorted(x, (x[start:end] + bound).max() + 1e-9 * bound.max(), "right")
+        out[start:end] = kth(start, end, min(low, start), max(high, end))
+    return out
+
+
+def count_closer(values: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """How many other values lie closer to each value than its ``distance``, by binary search in both directions."""
+    order = np.argsort(values, kind="stable")
+    ascending, own, distance = values[order], np.arange(len(values)), distance[order]
+    reach = []
+    for step in (-1, 1):
+        near, far = own.copy(), np.full(len(own), -1 if step < 0 else len(own))
+        while (open_rows := np.abs(far - near) > 1).any():
+            middle = np.where(open_rows, (near + far) // 2, near)
+            closer = np.abs(ascending[middle] - ascending) < distance
+            near, far = np.where(open_rows & closer, middle, near), np.where(open_rows & ~closer, middle, far)
+        reach.append(np.abs(near - own))
+    out = np.empty(len(values), int)
+    out[order] = reach[0] + reach[1]
+    return out
+
+
 def _ksg(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf["xv"].to_numpy(dtype="float64")
-        y = pdf["yv"].to_numpy(dtype="float64")
-        n = len(x)
-        sym, a, b = pdf["symbol"].iloc[0], pdf["x"].iloc[0], pdf["y"].iloc[0]
-        if a == b or n <= k:
-            return pd.DataFrame({"symbol": [sym], "x": [a], "y": [b], "n": [n], "mi": [0.0 if a == b else None]})
-        sx = x.std() or 1.0
-        sy = y.std() or 1.0
-        x, y = (x - x.mean()) / sx, (y - y.mean()) / sy
-        total = 0.0
-        block = max(1, 4_000_000 // max(n, 1))
-        for s in range(0, n, block):
-            dx = np.abs(x[s:s + block, None] - x[None, :])
-            dy = np.abs(y[s:s + block, None] - y[None, :])
-            d = np.maximum(dx, dy)
-            rows = np.arange(d.shape[0])
-            d[rows, rows + s] = np.inf
-            eps = np.partition(d, k - 1, axis=1)[:, k - 1]
-            nx = np.maximum((dx < eps[:, None]).sum(axis=1) - 1, 0)
-            ny = np.maximum((dy < eps[:, None]).sum(axis=1) - 1, 0)
-            total += float(np.sum(digamma(nx + 1) + digamma(ny + 1)))
-        mi = float(digamma(np.array([k]))[0] + digamma(np.array([n]))[0] - total / n)
-        return pd.DataFrame({"symbol": [sym], "x": [a], "y": [b], "n": [n], "mi": [max(mi, 0.0)]})
+        pdf = pdf.sort_values("xv")
+        x, y = (pdf[c].to_numpy(dtype="float64") for c in ("xv", "yv"))
+        n, mi = len(x), None
+        if n > k:
+            x, y = ((v - v.mean()) / (v.std() or 1.0) for v in (x, y))
+            distance = neighbour_distances(x, y, k)
+            near = digamma(count_closer(x, distance) + 1) + digamma(count_closer(y, distance) + 1)
+            mi = max(float(digamma(np.array([k]))[0] + digamma(np.array([n]))[0] - near.sum() / n), 0.0)
+        return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "x": [pdf["x"].iloc[0]], "y": [pdf["y"].iloc[0]],
+                             "n": [n], "mi": [mi]})
     return run
 
 
 def mutual_information(daily: DataFrame, variables=MATRIX_VARIABLES, k: int = 3) -> DataFrame:
     """Kraskov nearest-neighbour mutual information for every ordered pair.
 
-    Each (symbol, pair) is one group of that symbol's complete days; the
-    diagonal is 0.  The estimate is deterministic (no jitter).
+    It is the same in both directions, so each unordered pair of variables is
+    worked out once, as a group of the symbol's complete days; the diagonal is
+    0.  The estimate is deterministic (no jitter).
     """
     v = with_daily_variables(daily)
     complete = v.select("symbol", "day", *[F.col(c).cast("double").alias(c) for c in variables]) \
         .na.drop(subset=list(variables))
-    pairs = [(a, b) for a in variables for b in variables]
-    long = _stack_pairs(complete, pairs, ["symbol", "day"])
-    return long.groupBy("symbol", "x", "y").applyInPandas(_ksg(k), MI_SCHEMA)
+    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
+    found = _stack_pairs(complete, pairs, ["symbol", "day"]).groupBy("symbol", "x", "y").applyInPandas(_ksg(k), MI_SCHEMA)
+    both = F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
+    itself = complete.groupBy("symbol").agg(F.count("*").alias("n")).select(
+        "symbol", F.explode(F.array(*map(F.lit, variables))).alias("x"), "n")
+    return found.withColumn("_p", F.explode(both)).select("symbol", "_p.x", "_p.y", "n", "mi").union(
+        itself.select("symbol", "x", F.col("x").alias("y"), "n", F.lit(0.0)))
 
 
 __all__ = ["correlation_matrix", "volatility_condition", "conditional_regression", "spread_deciles",

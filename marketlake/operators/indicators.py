@@ -38,27 +38,25 @@ def full_std(col: Column, n: int, order: str = ORDER, part: tuple[str, ...] = ("
 def with_long_std(df: DataFrame, col: str, windows: dict[str, int], order: str, part: tuple[str, ...]) -> DataFrame:
     """Like ``full_std`` for several long windows, at a cost per row that does not depend on their length.
 
-    Running sums of the centred value and its square give each window as the
-    difference of two rows; a running count of changes keeps a window of equal
-    values at exactly 0.
+    ``order`` numbers the rows. They are cut into blocks as long as the window,
+    so a window is the end of one block and the beginning of the next. Both
+    have running statistics, one taken backwards; putting these together
+    subtracts no large sums, so small deviations keep their digits.
     """
-    w, x = series_window(order, part), F.col(col)
-    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_centred", x - F.avg(x).over(Window.partitionBy(*part)))
-    changed = F.coalesce((x != F.lag(x).over(w)).cast("int"), F.lit(0))
-    df = df.withColumn("_changed", changed)
-    c = F.col("_centred")
-    df = df.withColumns({"_n": F.count(c).over(so_far), "_s1": F.sum(c).over(so_far), "_s2": F.sum(c * c).over(so_far),
-                         "_changes": F.sum("_changed").over(so_far)})
-
-    def within(name: str, n: int) -> Column:
-        return F.col(name) - F.lag(name, n, 0).over(w)
-
+    rows, x = series_window(order, part), F.col(col)
     for name, n in windows.items():
-        squares = within("_s2", n) - within("_s1", n) ** 2 / n
-        std = F.when(within("_changes", n - 1) == 0, 0.0).otherwise(F.sqrt(F.greatest(squares, F.lit(0.0)) / (n - 1)))
-        df = df.withColumn(name, F.when(within("_n", n) == n, std))
-    return df.drop("_centred", "_changed", "_n", "_s1", "_s2", "_changes")
+        df = df.withColumn("_block", F.floor(F.col(order) / n))
+        for side, direction in (("_head", F.asc(order)), ("_tail", F.desc(order))):
+            w = Window.partitionBy(*part, "_block").orderBy(direction).rowsBetween(Window.unboundedPreceding, 0)
+            df = df.withColumn(side, F.struct(F.count(x).over(w).alias("n"), F.avg(x).over(w).alias("mean"),
+                                              F.var_pop(x).over(w).alias("var")))
+        # The last row of a block has the whole window behind it; elsewhere the block before gives the rest.
+        df = df.withColumn("_tail", F.when(F.col(order) % n != n - 1, F.lag("_tail", n - 1).over(rows)))
+        head, tail = F.col("_head"), F.col("_tail")
+        rest = F.coalesce(tail.n, F.lit(0))
+        apart = F.coalesce((head.mean - tail.mean) ** 2 * head.n * rest / n + tail.var * rest, F.lit(0.0))
+        df = df.withColumn(name, F.when(head.n + rest == n, F.sqrt((head.var * head.n + apart) / (n - 1))))
+    return df.drop("_block", "_head", "_tail")
 
 
 def full_corr(x: Column, y: Column, n: int, order: str = ORDER) -> Column:

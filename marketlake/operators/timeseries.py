@@ -226,9 +226,10 @@ def _odd(v: float) -> int:
     return k if k % 2 == 1 else k + 1
 
 
-def stl(y: np.ndarray, period: int, seasonal: int = 7, inner: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def stl(y: np.ndarray, period: int, seasonal: int = 7, inner: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Non-robust STL (Cleveland et al. 1990): cycle-subseries smoothing,
-    low-pass filtering and trend smoothing, repeated ``inner`` times."""
+    low-pass filtering and trend smoothing, repeated ``inner`` times (five is
+    usual without robustness weights, which need only two)."""
     n = len(y)
     ns = _odd(max(seasonal, 3))
     nl = _odd(period)

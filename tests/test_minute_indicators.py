@@ -57,3 +57,18 @@ def test_small_chunks_give_the_same_table(tables):
     _, got, bars = tables
     small = minute_indicators(bars, chunk_rows=200).toPandas()
     assert_frames_match(small, got, KEY, rtol=1e-9, atol=1e-9)
+
+
+def test_long_deviation_of_almost_flat_prices(spark):
+    """Made-up prices: wide moves, then moves of one cent, then none."""
+    rng = np.random.default_rng(4)
+    price = np.concatenate([60_000 + rng.normal(0, 900, 5000).cumsum(), 60_000 + rng.integers(0, 2, 3000) / 100,
+                            np.full(900, 60_000.0)])
+    bars = pd.DataFrame({"symbol": "A", "close_price": price,
+                         "bar_ts": pd.Timestamp("2024-01-01") + pd.to_timedelta(np.arange(len(price)), "min")})
+    got = minute_indicators(spark.createDataFrame(bars)).toPandas().sort_values("bar_ts")
+    for name, n in (("volatility_7h", 420), ("volatility_30h", 1800)):
+        want = np.std(np.lib.stride_tricks.sliding_window_view(price, n), axis=1, ddof=1)
+        assert np.isnan(got[name][:n - 1]).all()
+        assert np.allclose(got[name][n - 1:], want, rtol=1e-6, atol=1e-9)
+    assert (got.volatility_7h[-480:] == 0).all()

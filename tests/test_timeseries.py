@@ -46,6 +46,9 @@ def test_stl_recovers_planted_components():
     core = slice(period // 2, n - period // 2)
     assert np.corrcoef(se[core], season[core])[0, 1] > 0.95
     assert np.abs(re[core]).mean() < 1.0
+    five, more = TS.stl(y, period, inner=5), TS.stl(y, period, inner=10)
+    assert np.array_equal(five[0], tr)
+    assert np.abs(five[0] - more[0]).max() < 0.05  # five passes have settled
 
 
 def test_wavelet_peaks_at_matching_scale(spark):
@@ -90,3 +93,31 @@ def test_garch_runs_on_every_symbol(spark, data_root):
 
     fits = jobs.garch_volatility(spark, f"{data_root}/sf0.1").select("symbol").distinct().collect()
     assert "CAGZUSD" in {r.symbol for r in fits}
+
+
+def test_neighbour_search_equals_comparing_all_points():
+    from marketlake.operators.dependence import count_closer, neighbour_distances
+
+    rng = np.random.default_rng(8)
+    for n in (4, 50, 1500):
+        for x, y in ((rng.normal(size=n), rng.normal(size=n)), (rng.integers(0, 9, n) / 7, rng.normal(size=n) ** 3)):
+            x = np.sort(x)
+            far = np.maximum(np.abs(x[:, None] - x), np.abs(y[:, None] - y))
+            np.fill_diagonal(far, np.inf)
+            distance = neighbour_distances(x, y, 3)
+            assert np.array_equal(distance, np.sort(far, axis=1)[:, 2])
+            for values in (x, y):
+                closer = (np.abs(values[:, None] - values) < distance[:, None]).sum(axis=1) - (distance > 0)
+                assert np.array_equal(count_closer(values, distance), closer)
+
+
+def test_mutual_information_of_related_variables(spark, data_root):
+    import os
+
+    from marketlake.plans import jobs
+
+    got = jobs.mutual_information(spark, os.path.join(data_root, "sf0.01")).toPandas()
+    assert (got.groupby("symbol").size() == 100).all()
+    table = got.set_index(["symbol", "x", "y"]).mi
+    assert all(table[s, a, b] == table[s, b, a] or np.isnan(table[s, a, b]) for s, a, b in table.index[:300])
+    assert (got.mi[got.x == got.y] == 0).all()
