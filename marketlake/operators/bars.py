@@ -174,8 +174,15 @@ def with_daily_returns(daily: DataFrame, order_col: str = "day") -> DataFrame:
 
 def bar_range(bars: DataFrame, start: str, end: str, columns: list[str] | None = None,
               strict_start: bool = False, limit: int | None = None) -> DataFrame:
-    """Bars with ``start <= bar_ts <= end`` (strict lower bound on request), time ordered."""
+    """Bars with ``start <= bar_ts <= end`` (strict lower bound on request), time ordered.
+
+    Of a table stored by month (``bar_month``) only the months in the range are read.
+    """
     ts = F.col("bar_ts")
+    if "bar_month" in bars.columns:
+        first, last = (F.trunc(F.to_timestamp(F.lit(t)), "month") for t in (start, end))
+        bars = bars.filter(F.col("bar_month").between(first, last))
+        columns = columns or [c for c in bars.columns if c != "bar_month"]
     lower = ts > F.to_timestamp(F.lit(start)) if strict_start else ts >= F.to_timestamp(F.lit(start))
     out = bars.filter(lower & (ts <= F.to_timestamp(F.lit(end))))
     if columns:

@@ -64,10 +64,20 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.resample_bars(minute_bar_table(spark, data_dir), "month")
 
 
+def stored_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars stored by month (``bar_month``); they are stored once for the trades as they are now."""
+    from marketlake.sources.store import open_table, store_table
+    name = f"minute_bars_{table_state(spark, data_dir, 'trade_ticks')}"
+    stored = open_table(spark, name)
+    if stored is None:
+        bars = minute_bar_table(spark, data_dir).withColumn("bar_month", F.trunc("bar_ts", "month"))
+        stored = store_table(bars.repartitionByRange("bar_month", "symbol"), name, partition_by=["bar_month"])
+    return stored
+
+
 def bar_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute bars of 2022-Q1 (both ends inclusive) with the study columns, time ordered."""
-    return B.bar_range(minute_bar_table(spark, data_dir), "2022-01-01 00:00:00",
-                       "2022-03-31 23:59:59",
+    """Stored minute bars of 2022-Q1 (both ends inclusive) with the study columns, time ordered."""
+    return B.bar_range(stored_minute_bars(spark, data_dir), "2022-01-01 00:00:00", "2022-03-31 23:59:59",
                        ["open_price", "max_price", "min_price", "close_price",
                         "total_volume", "trade_count"])
 

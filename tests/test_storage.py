@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.plans import ingest, jobs
 from marketlake.sources.store import open_table, store_table
 from marketlake.streaming import jobs as streams
+from tests.compare import assert_frames_match
 
 LINES = ["1,10.0,1.0,10.0,1609459200000,True,True", "2,11.0,2.0,22.0,1609459260000,False,True",
          "2,11.0,2.0,22.0,1609459260000,False,True", "3,12.0,1.0,12.0,1612137600000,True,True"]
@@ -61,6 +62,41 @@ def test_new_checkpoint_on_old_state_skips_nothing(spark, scratch_dir):
     assert {r.symbol for r in bars.collect()} == {"S1ZUSD", "S2ZUSD"}
 
 
+def test_packed_bars_are_the_same_in_one_file_a_day(spark, scratch_dir):
+    state, columns = f"{scratch_dir}/state", "id long, price double, volume double, quote_volume double, timestamp long, " \
+        "is_buyer_maker boolean, is_best_match boolean, symbol string, source_file string"
+
+    def load(symbol, ids):
+        rows = [(i, 10.0 + i, 1.0, None, 1609459200000 + i * 7_000_000, True, True, symbol, f"{symbol}-{ids}") for i in ids]
+        raw = spark.createDataFrame(rows, columns)
+        ingest.merge_new_trades(spark, state, raw, raw.selectExpr("source_file as filename"))
+
+    for part, symbol in enumerate("ABAB"):
+        load(symbol, range(part // 2 * 10, part // 2 * 10 + 16))  # late and repeated trades
+    before, reader = ingest.stored_bars(spark, state).toPandas(), ingest.stored_bars(spark, state)
+    blank = spark.range(1).selectExpr("timestamp'2021-01-01' as bar_ts", "date'2021-01-01' as bar_date", "'9-packed' as batch")
+    blank.write.mode("append").partitionBy("bar_date", "batch").parquet(f"{state}/bars")  # a run that was stopped
+    for _ in range(2):
+        ingest.pack_bars(spark, state)
+        days = ingest.bar_files_by_day(spark, state).toPandas()
+        assert (days.files == 1).all() and days.bars.sum() == len(before) == 2 * 26
+    for bars in (ingest.stored_bars(spark, state), reader):
+        assert_frames_match(bars.toPandas(), before, ["symbol", "bar_ts"], rtol=0, atol=0)
+    load("B", range(20, 50))
+    assert ingest.stored_bars(spark, state).count() == 2 * 26 + 24
+
+
+def test_range_query_reads_its_months_only(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = jobs.bar_range_query(spark, data_dir)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bar_month" in plan
+    months = {path.split("bar_month=")[1][:7] for path in jobs.stored_minute_bars(spark, data_dir).inputFiles()}
+    assert len(months) > 20
+    direct = jobs.minute_bar_table(spark, data_dir).where("bar_ts >= '2022-01-01' and bar_ts < '2022-04-01'")
+    assert_frames_match(got.toPandas(), direct.select(*got.columns).toPandas(), ["symbol", "bar_ts"])
+
+
 def test_replayed_batches_count_once(spark, scratch_dir):
     sink, rows = f"{scratch_dir}/sink", spark.range(5)
     streams.write_micro_batch(rows, sink, "one", 0)
