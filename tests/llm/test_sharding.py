@@ -1,8 +1,8 @@
 """Extendible hashing: sizes, prefixes and splits of shards."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from marketlake.llm.sharding import shard_documents
+from marketlake.llm.sharding import shard_documents, write_shards
 
 SCHEMA = "doc_id long, text string, shard string, bytes int"
 
@@ -47,7 +47,21 @@ def test_growth_keeps_shards_that_still_fit(spark):
     assert all(many[i].startswith(shard) for i, shard in few.items())
 
 
-def test_empty_table_and_single_shard(spark):
+def test_empty_table_and_single_shard(spark, tmp_path):
     docs = spark.createDataFrame([(1, "abc", "", 0)], SCHEMA)
     assert shard_documents(docs.limit(0)).count() == 0
-    assert shard_documents(docs).first().shard == ""
+    assert shard_documents(docs).first().shard == "s"
+    assert write_shards(docs.limit(0), f"{tmp_path}/none").columns == ["doc_id", "text", "bytes", "shard"]
+
+
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    rows = [(i % 70, f"text {i % 90} é" * (i % 7), "old", i) for i in range(500)] + [(None, None, None, None)] * 3
+    docs = spark.createDataFrame(rows, SCHEMA)
+    written = write_shards(docs, f"{tmp_path}/shards", 2000)
+    got = Counter((r.doc_id, r.text, r.bytes) for r in written.collect())
+    assert got == Counter((i, text, size) for i, text, _, size in rows)
+    folders = list((tmp_path / "shards").glob("shard=*"))
+    assert len(folders) > 5 and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+    for folder in folders:
+        texts = [r.text or "" for r in spark.read.parquet(str(folder)).collect()]
+        assert sum(len(text.encode()) for text in texts) <= 2000
