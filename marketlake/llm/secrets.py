@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import log
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,27 +32,24 @@ MIN_LOG_RATIO = log(1000)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RANDOM_STRINGS, RANDOM_LENGTH, SEED = 20_000, 32, 17
 # Words teach what is ordinary if they are shorter than the strings that are judged and stand in several documents,
-# which random ones do not. The words below are known from the start, for tables with few texts.
+# which random ones do not. Names and paths are put together from them and from words that are common in program code.
 WORD_LENGTHS, WORD_DOCUMENTS = (3, 15), 3
-KNOWN_WORDS = """
-    about after again against all also always and another answer any are around because been before being between book
-    both business but call came can change children city come company consider could country course day development
-    different does down during each early education end enough even every example experience face family few find first
-    following for form found from general get give going good government great group hand has have head help here high
-    him history home house however important increase information interest into its just keep kind know large last later
-    learn leave life light line little local long look made make many may mean might money more morning most mother
-    much must name national nature need never new next night nothing now number off often old only open order other our
-    out over own part people perhaps person place point possible power present problem program public question quite
-    rather reason result right room said same school second see service several should since small social some something
-    state still story such system take tell than that the their them then there these they thing think this those
-    thought three through time today together under until use very want water way week well were what when where which
-    while white who why will with without woman word work world would write year young your
-    addUser base_path buildIndex client_id closeFile config/default countRows createTable data_dir dateFormat en-us
-    file_name findAll first_name getName getValue group_by hasNext http/html image_url index/main isEmpty item_list
-    last-modified lib/python loadData log_level max_size maxLength min_value node_modules onClick parseText read-only
-    readLine row_count runTest send_mail set_option setUser sort_key src/main startTime test_case toString update_time
-    user_id userName usr/local var/log x-axis
+CODE_WORDS = """
+    action add address api app application array auth batch block buffer build call case category change check class
+    click client close code column command component config connect content context control copy count create current
+    data database date debug default delete device document download element email entry error event example execute
+    factory fetch field file filter find first folder format frame from function get group handle header html http image
+    import index info input insert item json key language length level link list listener load location log login main
+    memory message method mode model module name network next node not notify number object on open option order output
+    package page parent parse password path payment port process product property protocol provider query queue range
+    read receive remote render report request require resource response result return route row run save schema search
+    select send server service session set setting size socket source sql start state status step stop storage stream
+    string success system table task test text time timeout title type update upload url user value version video view
+    web window with
 """.split()
+NAME_FORMS = ["{low}{Next}{Then}", "{Word}{Next}{Then}", "{low}_{next}_{then}", "{WORD}_{NEXT}_{THEN}", "{low}-{next}-{then}",
+              "{low}/{next}/{then}", "/{low}/{Next}-{THEN}", "{Word}-{Next}_{Then}", "{low}{digits}_{next}-{digits}",
+              "{WORD}{digits}/{Next}{digits}", "{low}={next}", "{WORD}{Next}"]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -116,11 +114,41 @@ def train_markov(samples: DataFrame) -> DataFrame:
     return counts.select("pair", F.log(chance("secret") / chance("ordinary")).alias("log_ratio"))
 
 
+def composed_names(words: DataFrame) -> DataFrame:
+    """Names and paths as programs and web addresses have them (``value``): each of ``words`` in all NAME_FORMS.
+
+    The words that follow and the numbers are drawn by a hash, so reruns agree.
+    """
+    def drawn(form: str, place: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(SEED), "value", F.lit(form), F.lit(place)), F.lit(1 << 20)).cast("int")
+
+    def part(form: str, name: str) -> Column:
+        place = ["low", "word", "next", "then", "digits"].index(name.lower())
+        if name == "digits":
+            return F.pmod(drawn(form, place), F.lit(2100)).cast("string")
+        word = F.lower("value") if place < 2 else F.element_at(
+            F.array(*map(F.lit, CODE_WORDS)), F.pmod(drawn(form, place), F.lit(len(CODE_WORDS))) + 1)
+        return F.upper(word) if name.isupper() else F.initcap(word) if name[0].isupper() else word
+
+    return words.select(F.explode(F.array(*(F.concat(*(
+        part(form, name) if name else F.lit(text) for text, name in _form_parts(form))) for form in NAME_FORMS))).alias("value"))
+
+
+def _form_parts(form: str) -> list[tuple[str, str]]:
+    """A form's pieces in order: fixed text, or the name of a part."""
+    pieces = []
+    for text, name, _, _ in Formatter().parse(form):
+        pieces += [(text, "")] * bool(text) + [("", name)] * bool(name)
+    return pieces
+
+
 def reference_strings(docs: DataFrame) -> DataFrame:
-    """Labelled strings to train on (``value``, ``is_secret``): seeded random ones and ordinary words.
+    """Labelled strings to train on (``value``, ``is_secret``): seeded random ones, and ordinary words and names.
 
     None of them is a string that the models are asked about, so that secrets
-    in ``docs`` do not pass for ordinary however many there are.
+    in ``docs`` do not pass for ordinary however many there are. The words
+    come from ``docs``, in all their languages, from CODE_WORDS, and from the
+    names and descriptions of Spark's settings.
     """
     drawn = F.transform(F.sequence(F.lit(1), F.lit(RANDOM_LENGTH)), lambda place: F.substring(
         F.lit(ALPHABET), (F.pmod(F.xxhash64(F.lit(SEED), "id", place), F.lit(len(ALPHABET))) + 1).cast("int"), F.lit(1)))
@@ -128,15 +156,34 @@ def reference_strings(docs: DataFrame) -> DataFrame:
     words = F.array_distinct(F.split(document_text(), "[^A-Za-z0-9+/_=-]+"))
     common = docs.select(F.explode(words).alias("value")).where(F.length("value").between(*WORD_LENGTHS)).groupBy(
         "value").count().where(F.col("count") >= WORD_DOCUMENTS).select("value")
-    known = docs.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, KNOWN_WORDS))).alias("value"))
+    settings = docs.sparkSession.sql("SET -v").select(F.explode(F.array_distinct(F.split(
+        F.concat_ws(" ", "key", "meaning"), "[^A-Za-z0-9+/_=-]+"))).alias("value")).where(F.length("value") >= WORD_LENGTHS[0])
+    known = docs.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, CODE_WORDS))).alias("value"))
+    ordinary = common.unionByName(settings).unionByName(known).distinct()
+    names = composed_names(ordinary.where(F.col("value").rlike("^[A-Za-z]+$")))
     return random.withColumn("is_secret", F.lit(True)).unionByName(
-        common.unionByName(known).withColumn("is_secret", F.lit(False)))
+        ordinary.unionByName(names).withColumn("is_secret", F.lit(False)))
 
 
-def score_strings(strings: DataFrame, model: DataFrame) -> DataFrame:
-    """``value`` and ``log_ratio`` of every distinct string; pairs that the model has never seen say nothing."""
-    return _pairs(strings.select("value").distinct()).join(model, "pair", "left").groupBy("value").agg(
-        F.coalesce(F.sum("log_ratio"), F.lit(0.0)).alias("log_ratio"))
+def log_ratio(value: Column | str, model: DataFrame) -> Column:
+    """How much likelier a string is as a random one than as an ordinary one, as a logarithm.
+
+    The model has at most the square of ALPHABET_SIZE rows and becomes part
+    of the expression, so strings are scored where they stand. Pairs that the
+    model has never seen say nothing.
+    """
+    width = len(ALPHABET) + 1  # place 0 is what stands before the first character
+    ratios = [0.0] * width * width
+    for row in model.where(F.length("pair") == 2).collect():
+        before, after = (ALPHABET.find(character) + 1 for character in row.pair)
+        if after and (before or row.pair[0] == " "):
+            ratios[before * width + after] = row.log_ratio
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    places = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(ALPHABET)))
+    start = F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("total"))
+    return F.aggregate(places, start, lambda state, place: F.struct(
+        place.alias("before"), (state.total + F.when(place > 0, F.element_at(
+            table, state.before * width + place + 1)).otherwise(0.0)).alias("total"))).total
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
@@ -157,9 +204,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     if samples is None:
         samples = reference_strings(docs)
     model = materialize(train_markov(samples), "markov-model")
-    strings = spans.where(loose & F.col("value").rlike("[A-Za-z]"))
-    random = score_strings(strings, model).where(F.col("log_ratio") > MIN_LOG_RATIO)
-    return spans.where(~loose).unionByName(spans.where(loose).join(random.select("value"), "value", "left_semi"))
+    random = F.col("value").rlike("[A-Za-z]") & (log_ratio("value", model) > MIN_LOG_RATIO)
+    return spans.where(~loose | random)
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

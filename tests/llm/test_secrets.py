@@ -4,11 +4,14 @@ All credentials here are made up for the tests.
 """
 
 import hashlib
+import importlib
+import os
 import random
 import re
 import string
+from pathlib import Path
 
-from marketlake.llm.secrets import MIN_LOG_RATIO, score_strings, secret_report, train_markov
+from marketlake.llm.secrets import MIN_LOG_RATIO, log_ratio, secret_report, train_markov
 
 SCHEMA = "doc_id long, text string, spans string, kind int"
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -52,7 +55,8 @@ def test_models_tell_random_from_ordinary_strings(spark):
     rows = [(value, bool(kind)) for kind in (0, 1) for value in strings(rng, kind, 4000)]
     model = train_markov(spark.createDataFrame(rows, "value string, is_secret boolean"))
     held_out = {value: bool(kind) for kind in (0, 1) for value in strings(rng, kind, 300)}
-    scored = score_strings(spark.createDataFrame([(v,) for v in held_out], "value string"), model).collect()
+    asked = spark.createDataFrame([(v,) for v in held_out], "value string")
+    scored = asked.select("value", log_ratio("value", model).alias("log_ratio")).collect()
     right = sum((row.log_ratio > MIN_LOG_RATIO) == held_out[row.value] for row in scored)
     assert len(scored) == len(held_out)
     assert right >= 0.97 * len(held_out)
@@ -79,5 +83,31 @@ def test_many_hidden_strings_do_not_pass_for_ordinary(spark):
     assert sum(got[i] for i in range(600, len(rows))) <= 0.01 * len(names)
 
 
+def library_names():
+    """Names of 16 characters or more in Python's own modules, and paths of their files."""
+    names = set()
+    for name in ("ast", "asyncio", "decimal", "email.message", "errno", "http", "http.client", "inspect", "logging", "os",
+                 "signal", "socket", "ssl", "stat", "subprocess", "token", "unittest", "urllib.request", "xml.dom.minidom"):
+        module = importlib.import_module(name)
+        names.update(dir(module))
+        for member in vars(module).values():
+            names.update(dir(member) if isinstance(member, type) else ())
+    root = Path(os.__file__).parent
+    names.update(str(path.relative_to(root).with_suffix("")) for path in root.glob("[a-z]*/[a-z]*.py"))
+    return sorted(name for name in names if len(name) >= 16 and re.fullmatch("[A-Za-z0-9/_-]+", name))
+
+
+def test_ordinary_names_are_left_alone(spark):
+    rng = random.Random(21)
+    names = library_names() + ["getElementsByClassName", "MAX_CONNECTION_RETRY_COUNT", "src/main/resources/application-prod"]
+    hidden = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(1000)]
+    rows = [(i, f"see {value} here", "", 0) for i, value in enumerate(hidden + names)]
+    got = {r.doc_id: r.n_random for r in secret_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(names) > 1000
+    assert sum(got[i] for i in range(1000)) >= 950
+    flagged = [value for i, value in enumerate(names, 1000) if got[i]]
+    assert len(flagged) <= 0.01 * len(names), flagged
+
+
 def test_empty_table(spark):
     assert secret_report(spark.createDataFrame([], SCHEMA)).count() == 0
