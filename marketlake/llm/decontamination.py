@@ -20,6 +20,8 @@ WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many lies in a benchmark window.
 WORDS_PER_HIT = 20
 SLICE_WORDS = 512
+# How far an item's words may stand from its rarest one to count as close together.
+NEAR_WORDS = 64
 
 
 def words(text: Column | str) -> Column:
@@ -109,27 +111,44 @@ def exact_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         "length").where("size(starts) > 0")
 
 
-def proximity_matches(docs: DataFrame, benchmark: DataFrame, distance: int) -> DataFrame:
+def proximity_matches(docs: DataFrame, benchmark: DataFrame, distance: int = NEAR_WORDS) -> DataFrame:
     """Places where all words of an item stand close together, in any order: ``doc_key``, ``phrase``, ``position``.
 
     ``position`` is an occurrence of the item's rarest word from which every
-    other word of the item is at most ``distance`` words away. Postings are
-    joined on stretches of ``distance`` words, so that only neighbours meet.
+    other word of the item is at most ``distance`` words away. Occurrences
+    without the second rarest word in reach are dropped through the index;
+    around the others the words of the document are compared.
     """
-    phrases = materialize(_phrases(benchmark, _term_counts(docs)), "phrases")
-    terms = phrases.select("phrase", F.explode(F.array_distinct("words")).alias("term"))
-    index = materialize(postings(docs, terms), "postings")
-    rarest = phrases.select("phrase", F.size(F.array_distinct("words")).alias("wanted"),
-                            _rarest(F.col("terms")).term.alias("term"))
+    texts = materialize(_keyed(docs).where("text <> ''").select("doc_key", words("text").alias("doc_words")).where(
+        "size(doc_words) > 0"), "document-words")
+    phrases = materialize(_phrases(benchmark, texts.select(F.explode("doc_words").alias("term")).groupBy("term").agg(
+        F.count("*").alias("occurrences"))), "phrases")
+    rare = phrases.select("phrase", _rarest(F.col("terms")).alias("one"), "terms").where("one.occurrences > 0").select(
+        "phrase", F.col("one.term").alias("term"),
+        _rarest(F.filter("terms", lambda x: x.term != F.col("one.term"))).term.alias("next_term"))
+    rare = materialize(rare, "rare-terms")
+    index = materialize(texts.select("doc_key", F.posexplode("doc_words").alias("position", "term")).join(
+        rare.select("term").union(rare.select("next_term")).distinct(), "term", "left_semi"), "postings")
     stretch = F.floor(F.col("position") / distance)
-    places = rarest.join(index, "term").select("phrase", "wanted", "doc_key", "position", F.explode(
-        F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
-    others = terms.join(index, "term").select("phrase", "doc_key", "term", F.col("position").alias("other"),
-                                              stretch.alias("stretch"))
-    near = places.join(others, ["phrase", "doc_key", "stretch"]).where(F.abs(F.col("other") - F.col("position"))
-                                                                       <= distance)
-    return near.groupBy("phrase", "wanted", "doc_key", "position").agg(
-        F.count_distinct("term").alias("found")).where("found = wanted").select("doc_key", "phrase", "position")
+    first = rare.join(index, "term").select("phrase", "doc_key", "position", "next_term")
+    after = index.select(F.col("term").alias("next_term"), "doc_key", stretch.alias("stretch"),
+                         F.col("position").alias("next_position"))
+    near = first.where("next_term is not null").withColumn("stretch", F.explode(F.sequence(stretch - 1, stretch + 1))).join(
+        after, ["next_term", "doc_key", "stretch"]).where(F.abs(F.col("next_position") - F.col("position")) <= distance)
+    places = near.select("phrase", "doc_key", "position").union(
+        first.where("next_term is null").select("phrase", "doc_key", "position")).distinct()
+    places = materialize(places.withColumn("slice", F.floor(F.col("position") / SLICE_WORDS)), "near-places")
+
+    # A slice also holds the words in reach of its first and last ones.
+    begin = F.greatest(F.col("slice") * SLICE_WORDS - distance, F.lit(0)).cast("int")
+    slices = texts.join(places.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(
+        "doc_key", "doc_words", F.explode(F.sequence(
+            F.lit(0), F.floor((F.size("doc_words") - 1) / SLICE_WORDS))).alias("slice")).select(
+        "doc_key", "slice", F.slice("doc_words", begin + 1, SLICE_WORDS + 2 * distance).alias("here"))
+    start = F.greatest(F.col("position") - distance, F.lit(0)).cast("int")
+    around = F.slice("here", start - begin + 1, F.col("position") + distance + 1 - start)
+    return slices.join(places, ["doc_key", "slice"]).join(phrases.select("phrase", "words"), "phrase").where(
+        F.size(F.array_except("words", around)) == 0).select("doc_key", "phrase", "position")
 
 
 def _covered(spans: Column) -> Column:
@@ -175,6 +194,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark passages of 13 words in all documents."""
-    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop(
-        "doc_key")
+    """Benchmark passages of 13 words in all documents, and ``n_near``: items whose words stand close together there."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    near = proximity_matches(docs, benchmark).groupBy("doc_key").agg(F.count_distinct("phrase").alias("n_near"))
+    return contamination(docs, benchmark).join(near, "doc_key", "left").na.fill(0, ["n_near"]).drop("doc_key")

@@ -3,8 +3,9 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
-from marketlake.llm.decontamination import contamination, proximity_matches
+from marketlake.llm.decontamination import contamination, proximity_matches, words
 
 DOCS, ITEMS = "doc_id long, text string, item_id string, phrase int", "item_id long, text string, doc_key int"
 
@@ -75,3 +76,25 @@ def test_proximity(spark):
     found = proximity_matches(docs, items, 4)
     keyed = contamination(docs, items).select("doc_key", "doc_id")
     assert {(r.doc_id, r.position) for r in found.join(keyed, "doc_key").collect()} == {(1, 4), (3, 2)}
+
+
+def test_proximity_matches_plain_search(spark):
+    rng = random.Random(14)
+    vocabulary = [f"w{i}" for i in range(12)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=size))) for i, size in enumerate([1, 2, 3, 4, 5, 5])] + [(9, None), (8, "zz w1")]
+    docs = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([3, 30, 1200])))) for i in range(12)]
+    docs += [(20, None), (21, "w1 " * 3000), docs[1]]
+    frames = (spark.createDataFrame([(*d, "x", 0) for d in docs], DOCS), spark.createDataFrame([(*i, 0) for i in items], ITEMS))
+    counts = Counter(word for _, text in docs for word in split(text))
+    expected = set()
+    for _, item in items:
+        wanted = split(item)
+        rarest = min(wanted, key=lambda word: (counts[word], wanted.index(word)), default=None)
+        for doc_id, text in docs:
+            here = split(text)
+            expected |= {(doc_id, " ".join(wanted), i) for i, word in enumerate(here)
+                         if word == rarest and set(wanted) <= set(here[max(i - 6, 0):i + 7])}
+    keyed = contamination(*frames).select("doc_key", "doc_id").distinct()
+    named = frames[1].select(words("text").alias("words")).selectExpr("xxhash64(words) as phrase", "array_join(words, ' ') as item")
+    found = proximity_matches(*frames, 6).join(keyed, "doc_key").join(named.distinct(), "phrase").collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.item, r.position) for r in found} == expected
