@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlake.operators.trend import minute_indicators
+from marketlake.operators.trend import minute_indicators, with_ema
 from marketlake.plans import jobs
 from tests.compare import assert_frames_match
 
@@ -72,3 +72,14 @@ def test_long_deviation_of_almost_flat_prices(spark):
         assert np.isnan(got[name][:n - 1]).all()
         assert np.allclose(got[name][n - 1:], want, rtol=1e-6, atol=1e-9)
     assert (got.volatility_7h[-480:] == 0).all()
+
+
+def test_averages_leave_the_rows_in_place(spark):
+    """What enters a month is one row; the bars themselves are not shuffled again to receive it."""
+    bars = spark.range(5000).selectExpr("'A' as symbol", "timestamp_seconds(id * 3600) as bar_ts", "1.0 + id % 7 as close_price")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_ema(bars, "close_price", 50, "ema", "bar_ts")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
