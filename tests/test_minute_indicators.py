@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marketlake.operators.indicators import with_long_std
 from marketlake.operators.trend import minute_indicators, with_ema
 from marketlake.plans import jobs
 from tests.compare import assert_frames_match
@@ -83,3 +84,14 @@ def test_averages_leave_the_rows_in_place(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_long_deviations_need_one_sort(spark):
+    """A task holds its rows sorted once, however many long windows there are."""
+    rows = spark.range(3000).selectExpr("'A' as symbol", "id + 1 as _rn", "if(id = 700, null, 1.0 * (id % 11)) as x")
+    out = with_long_std(rows, "x", {"short": 70, "long": 900}, "_rn", ("symbol",))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    got = out.toPandas().sort_values("_rn")
+    for name, n in (("short", 70), ("long", 900)):
+        want = got.x.astype(float).rolling(n, min_periods=n).std()
+        assert np.allclose(got[name].astype(float), want, rtol=1e-9, equal_nan=True)
