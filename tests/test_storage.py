@@ -52,6 +52,22 @@ def test_known_trades_are_found_by_id_range(spark, scratch_dir):
     assert sorted(r.id for r in ingest.not_stored(spark, state, new).collect()) == list(range(500, 700))
 
 
+def test_trades_of_a_batch_are_worked_out_once(spark, scratch_dir):
+    """Spark looks at the rows to find their ranges, then writes them; the ids come from what is stored."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    trades = spark.range(300).selectExpr("'A' as symbol", "id", "timestamp_seconds(id) as trade_ts")
+    trades = trades.mapInPandas(counted, trades.schema)
+    ingest.write_batch(f"{scratch_dir}/state", "1", trades, None, spark.createDataFrame([("f",)], "filename string"))
+    assert 300 <= seen.value <= 600
+    assert spark.read.parquet(f"{scratch_dir}/state/ids").count() == 300
+
+
 def test_new_checkpoint_on_old_state_skips_nothing(spark, scratch_dir):
     state = f"{scratch_dir}/state"
     for run in (1, 2):
