@@ -1,6 +1,7 @@
 """Minute indicator table against direct pandas evaluations; chunking does not change it."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -95,3 +96,21 @@ def test_long_deviations_need_one_sort(spark):
     for name, n in (("short", 70), ("long", 900)):
         want = got.x.astype(float).rolling(n, min_periods=n).std()
         assert np.allclose(got[name].astype(float), want, rtol=1e-9, equal_nan=True)
+
+
+def test_only_the_bars_are_stored_on_the_way(spark):
+    """Rows with all their indicators are never written to be read again."""
+    bars = spark.range(20_000).selectExpr("'A' as symbol", "timestamp_seconds(id * 3600) as bar_ts", "rand(3) as close_price")
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.rglob("*.parquet"))
+    minute_indicators(bars).write.format("noop").mode("overwrite").save()
+    written = {f: f.stat().st_size for f in set(root.rglob("*.parquet")) - before if f.is_file()}
+    of_bars = sum(size for f, size in written.items() if f.parent.name.startswith("bars-"))
+    assert 0 < sum(written.values()) < 1.2 * of_bars
+
+
+def test_macd_starts_at_zero_and_stays_there_while_prices_do(spark):
+    bars = spark.range(3000).selectExpr("'A' as symbol", "timestamp_seconds(id * 3600) as bar_ts",
+                                        "if(id < 2000, 0.1, 0.7) as close_price")
+    got = minute_indicators(bars, chunk_rows=700).toPandas().sort_values("bar_ts")
+    assert (got[["macd", "macd_signal", "macd_histogram"]][:2000] == 0).all().all() and (got.macd[2000:] > 0).all()
