@@ -66,25 +66,26 @@ def sum_cells(rows: DataFrame, features: list[str], target: str, keys: list[str]
         *keys, "_offset", "_edges", F.pmod(F.xxhash64(series, order), F.lit(SLICES)).cast("int").alias("_slice"),
         *((F.col(name) - F.col("_offset")).cast("double").alias(f"_x{i}") for i, name in enumerate(values)),
         *(_bin(F.col("_edges")[i], F.col(name)).alias(f"_bin{i}") for i, name in enumerate(features)))
-    products = [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")) for i in range(len(values)) for j in range(i, len(values))]
+    sums = [F.sum(f"_x{i}").alias(f"_sum{i}") for i in range(len(values))]
+    products = [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_product{i}_{j}")
+                for i in range(len(values)) for j in range(i, len(values))]
     cells = shifted.groupBy(*keys, "_slice", *(f"_bin{i}" for i in range(len(features)))).agg(
-        F.count("*").alias("_n"), F.array(*(F.sum(f"_x{i}") for i in range(len(values)))).alias("_sums"),
-        F.array(*products).alias("_products"))
+        F.count("*").alias("_n"), *sums, *products)
     return cells.join(bins, series)
 
 
 class Cells:
-    """Cells of one series as arrays."""
+    """Cells of one series as arrays; thresholds of a model also need ``_edges``."""
 
     def __init__(self, frame: pd.DataFrame):
-        self.sums, products = np.stack(frame["_sums"]), np.stack(frame["_products"])
+        self.sums = frame.filter(regex=r"^_sum\d+$").to_numpy(dtype="float64")
         width = self.sums.shape[1]
         self.products = np.zeros((len(frame), width, width))
-        upper = np.triu_indices(width)
-        self.products[:, upper[0], upper[1]] = self.products[:, upper[1], upper[0]] = products
+        for i, j in zip(*np.triu_indices(width)):
+            self.products[:, i, j] = self.products[:, j, i] = frame[f"_product{i}_{j}"]
         self.bins = frame[[f"_bin{i}" for i in range(width - 1)]].to_numpy()
         self.n, self.slices = frame["_n"].to_numpy(dtype="float64"), frame["_slice"].to_numpy()
-        self.edges = np.array([list(edge) for edge in frame["_edges"].iloc[0]])
+        self.edges = np.array([list(edge) for edge in frame["_edges"].iloc[0]]) if "_edges" in frame else None
         self.offset = float(frame["_offset"].iloc[0])
 
     def scaler(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +140,8 @@ def fit_cells(cells: Cells, trained: np.ndarray, n_trees: int, learning_rate: fl
     Trees start from a linear fit, because they cannot leave the range of the
     training values. Each tree sees a share ``subsample`` of the slices. Rounds
     stop once the loss on held-out slices has not fallen for PATIENCE rounds.
+    Cells of equal bins get equal corrections, so they are added up per slice
+    before the first tree; a tree's work does not grow with slices or segments.
     """
     rng = np.random.default_rng(seed)
     learns = trained & (cells.slices >= HELD_OUT)
@@ -147,19 +150,31 @@ def fit_cells(cells: Cells, trained: np.ndarray, n_trees: int, learning_rate: fl
         learns = trained
     init, slopes = cells.linear_fit(np.flatnonzero(learns))
     left, squares = cells.left_over(slopes)
-    added, trees, best, stale = np.zeros(len(left)), [], np.inf, 0
+    place = pd.DataFrame(cells.bins).groupby(list(range(cells.bins.shape[1]))).ngroup().to_numpy()
+    bins = np.zeros((place.max() + 1, cells.bins.shape[1]), dtype=int)
+    bins[place] = cells.bins
+
+    def summed(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Values of the cells ``rows`` by bins and slice."""
+        at = place[rows] * SLICES + cells.slices[rows]
+        return np.bincount(at, weights=values[rows], minlength=len(bins) * SLICES).reshape(-1, SLICES)
+
+    counts, rests = summed(cells.n, learns), summed(left, learns)
+    kept = [summed(values, held_out).sum(axis=1) for values in (cells.n, left, squares)]
+    added, trees, best, stale = np.zeros(len(bins)), [], np.inf, 0
     sampled = max(1, round(subsample * (SLICES - HELD_OUT)))
     for _ in range(n_trees):
-        seen = learns & np.isin(cells.slices, HELD_OUT + rng.choice(SLICES - HELD_OUT, sampled, replace=False))
-        tree = _grow(cells.bins, np.where(seen, cells.n, 0), left - (init + added) * cells.n, max_depth, learning_rate)
+        seen = HELD_OUT + rng.choice(SLICES - HELD_OUT, sampled, replace=False)
+        n = counts[:, seen].sum(axis=1)
+        tree = _grow(bins, n, rests[:, seen].sum(axis=1) - (init + added) * n, max_depth, learning_rate)
         trees.append(tree)
-        added += tree["value"].to_numpy()[_leaves(tree, lambda rows, f, at: cells.bins[rows, f] <= at, len(left))]
+        added += tree["value"].to_numpy()[_leaves(tree, lambda rows, f, at: bins[rows, f] <= at, len(bins))]
         if held_out.any():
-            loss = squared_error(cells.n, left, squares, init + added)[held_out].sum()
+            loss = squared_error(*kept, init + added).sum()
             best, stale = (loss, 0) if loss < best else (best, stale + 1)
             if stale >= PATIENCE:
                 break
-    return init, slopes, trees, added
+    return init, slopes, trees, added[place]
 
 
 def squared_error(n: np.ndarray, left: np.ndarray, squares: np.ndarray, constant: np.ndarray) -> np.ndarray:

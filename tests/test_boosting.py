@@ -41,6 +41,15 @@ def test_sums_give_the_errors_of_the_rows(spark, rows):
     assert from_cells < 0.6 * linear and len(trees) > 20
 
 
+def test_trees_grow_on_bins_however_many_slices_and_segments_there_are(spark, rows, monkeypatch):
+    cut = rows.where("symbol = 'A'").withColumn("segment", F.minute("bar_ts") % 10)
+    frame = boosting.sum_cells(cut, FC.FEATURES, "target", ["symbol", "segment"], "bar_ts").toPandas()
+    different, grow, sizes = len(frame.filter(like="_bin").drop_duplicates()), boosting._grow, []
+    monkeypatch.setattr(boosting, "_grow", lambda bins, *rest: sizes.append(len(bins)) or grow(bins, *rest))
+    added = boosting.fit_cells(boosting.Cells(frame), np.ones(len(frame), bool), **FC.DEFAULT_PARAMS)[3]
+    assert set(sizes) == {different} and different < len(frame) == len(added)
+
+
 def test_models_are_scored_alike_wherever_they_meet_the_rows(spark, rows):
     models = FC.train_models(rows).cache()
     assert {r.symbol for r in models.select("symbol").distinct().collect()} == {"A", "FLAT"}
