@@ -3,6 +3,7 @@ expanding folds, capture rule, GARCH and forecaster persistence."""
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -215,3 +216,12 @@ def test_capture_rule_spreads_one_symbol(spark):
     got = LV.trigger_bars(trades).select(F.unix_micros("bar_ts"), "volume_sum", "max_price", "open_price").collect()
     assert sorted(tuple(r) for r in got) == expected
     assert LV.with_segments(trades, 60.0).select("segment").distinct().count() > 50
+
+
+def test_file_names_are_cut_in_time_that_grows_with_the_path(spark):
+    from marketlake.sources.trades import base_name
+    folder = F.concat(F.repeat(F.lit("a"), 300_000), F.lit("/"))
+    paths = spark.range(1).select(base_name(F.concat(folder, F.lit("b.csv"))), base_name(F.lit("c.csv")), base_name(folder))
+    began = time.monotonic()
+    assert tuple(paths.first()) == ("b.csv", "c.csv", "")
+    assert time.monotonic() - began < 10
