@@ -15,7 +15,7 @@ from marketlake.llm.tables import document_key, document_text, without_documents
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many lies in a benchmark window.
 WORDS_PER_HIT = 20
@@ -25,10 +25,13 @@ NEAR_WORDS = 64
 
 
 def words(text: Column | str) -> Column:
-    """Words of a text after lower-casing A-Z: runs of ASCII letters and digits and of all non-ASCII characters."""
+    """Words of a text after lower-casing A-Z: runs of ASCII letters and digits and of all non-ASCII characters.
+
+    The text is cut between its words, several times faster than searching for each of them.
+    """
     lower = F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")),
                         string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

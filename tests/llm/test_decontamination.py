@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from marketlake.llm.decontamination import contamination, proximity_matches, words
 
 DOCS, ITEMS = "doc_id long, text string, item_id string, phrase int", "item_id long, text string, doc_key int"
@@ -33,6 +36,22 @@ def plain(docs, items, window=13):
     return out
 
 
+def test_words_are_cut_faster_than_searched(spark):
+    texts = [None, "", " ", "a", " A b", "x-Ünï 9\n", "\x00é\U0001F600Z\x7f"]
+    got = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string").select("i", words("text"))
+    assert {i: found for i, found in got.collect()} == {i: split(text) for i, text in enumerate(texts)}
+
+    long = spark.range(0, 40, 1, 4).select(F.repeat(F.concat(F.lit("Some words, of text "), "id", F.lit("; ")), 1000).alias("text"))
+    searched = F.regexp_extract_all(F.lower("text"), F.lit("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"), F.lit(0))
+
+    def seconds(found):
+        begin = time.perf_counter()
+        long.agg(F.max(F.xxhash64(found))).collect()
+        return time.perf_counter() - begin
+
+    assert min(seconds(words("text")) for _ in range(3)) < 0.6 * min(seconds(searched) for _ in range(3))
+
+
 def test_matches_plain_search(spark):
     rng = random.Random(3)
     vocabulary = ["the", "of", "a"] * 8 + [f"w{i}é" for i in range(60)]
