@@ -41,7 +41,7 @@ def test_words_are_cut_faster_than_searched(spark):
     got = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string").select("i", words("text"))
     assert {i: found for i, found in got.collect()} == {i: split(text) for i, text in enumerate(texts)}
 
-    long = spark.range(0, 40, 1, 4).select(F.repeat(F.concat(F.lit("Some words, of text "), "id", F.lit("; ")), 1000).alias("text"))
+    long = spark.range(0, 200, 1, 4).select(F.repeat(F.concat(F.lit("Some words, of text "), "id", F.lit("; ")), 2000).alias("text"))
     searched = F.regexp_extract_all(F.lower("text"), F.lit("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"), F.lit(0))
 
     def seconds(found):
